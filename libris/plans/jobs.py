@@ -7,9 +7,11 @@ Every job reads whole tables and derives everything else with Spark.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from libris.operators import cleaning, matrix as mx, recommend as rec, similarity as sim
+from libris.operators import cleaning, evaluation, matrix as mx, profiling, recommend as rec
+from libris.operators import segmentation as seg, similarity as sim
+from libris.session import materialize
 from libris.sources import tables
 
 
@@ -24,7 +26,7 @@ def catalogue(spark: SparkSession, base: str) -> DataFrame:
 
 
 def default_matrix(spark: SparkSession, base: str, **caps) -> DataFrame:
-    return mx.rating_matrix(explicit_ratings(spark, base), **caps)
+    return materialize(mx.rating_matrix(explicit_ratings(spark, base), **caps))
 
 
 def _seeds(spark: SparkSession, base: str):
@@ -124,3 +126,144 @@ def title_search(spark: SparkSession, base: str) -> DataFrame:
 def similar_by_title(spark: SparkSession, base: str) -> DataFrame:
     keyword = _seeds(spark, base)["seed_keyword"]
     return rec.similar_by_title(default_matrix(spark, base), catalogue(spark, base), keyword)
+
+
+# --- profiling --------------------------------------------------------------
+
+def raw_tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+    return {"books": tables.books(spark, base), "ratings": tables.ratings(spark, base),
+            "users": tables.users(spark, base)}
+
+
+def table_summary(spark: SparkSession, base: str) -> DataFrame:
+    return profiling.table_summary(raw_tables(spark, base))
+
+
+def quality_report(spark: SparkSession, base: str) -> DataFrame:
+    return profiling.quality_report(raw_tables(spark, base))
+
+
+def missing_profile(spark: SparkSession, base: str) -> DataFrame:
+    return profiling.missing_profile(raw_tables(spark, base))
+
+
+def rating_distribution(spark: SparkSession, base: str) -> DataFrame:
+    return profiling.rating_distribution(explicit_ratings(spark, base))
+
+
+def rating_histogram(spark: SparkSession, base: str) -> DataFrame:
+    return profiling.rating_histogram(explicit_ratings(spark, base))
+
+
+def user_activity_counts(spark: SparkSession, base: str) -> DataFrame:
+    return profiling.user_activity_counts(explicit_ratings(spark, base))
+
+
+def item_activity_counts(spark: SparkSession, base: str) -> DataFrame:
+    return profiling.item_activity_counts(explicit_ratings(spark, base))
+
+
+def item_popularity(spark: SparkSession, base: str) -> DataFrame:
+    return profiling.item_popularity(explicit_ratings(spark, base), catalogue(spark, base))
+
+
+def top_items(spark: SparkSession, base: str) -> DataFrame:
+    return profiling.top_items(item_popularity(spark, base))
+
+
+def orphan_ratings_report(spark: SparkSession, base: str) -> DataFrame:
+    return profiling.orphan_ratings_report(explicit_ratings(spark, base), tables.books(spark, base),
+                                           tables.users(spark, base))
+
+
+def conflicting_ratings(spark: SparkSession, base: str) -> DataFrame:
+    return profiling.conflicting_ratings(explicit_ratings(spark, base))
+
+
+# --- evaluation -------------------------------------------------------------
+
+def train_test_split(spark: SparkSession, base: str) -> DataFrame:
+    return evaluation.train_test_split(explicit_ratings(spark, base))
+
+
+def baseline_predictions(spark: SparkSession, base: str) -> DataFrame:
+    return evaluation.baseline_predictions(train_test_split(spark, base))
+
+
+def baseline_rmse(spark: SparkSession, base: str) -> DataFrame:
+    return evaluation.baseline_rmse(baseline_predictions(spark, base))
+
+
+def rmse_leaderboard(spark: SparkSession, base: str) -> DataFrame:
+    return evaluation.rmse_leaderboard(baseline_rmse(spark, base))
+
+
+def evaluation_users(spark: SparkSession, base: str) -> DataFrame:
+    return evaluation.evaluation_users(top_activity_cap(spark, base))
+
+
+def holdout_items(spark: SparkSession, base: str) -> DataFrame:
+    capped = top_activity_cap(spark, base)
+    return evaluation.holdout_items(capped, evaluation.evaluation_users(capped))
+
+
+def _holdout(spark: SparkSession, base: str, remove: bool) -> DataFrame:
+    capped = materialize(top_activity_cap(spark, base))
+    return evaluation.holdout_evaluation(mx.cells(capped), capped, catalogue(spark, base),
+                                         remove_holdout=remove)
+
+
+def holdout_evaluation(spark: SparkSession, base: str) -> DataFrame:
+    return _holdout(spark, base, True)
+
+
+def holdout_evaluation_unmasked(spark: SparkSession, base: str) -> DataFrame:
+    return _holdout(spark, base, False)
+
+
+# --- segmentation -----------------------------------------------------------
+
+def svd_spectrum(spark: SparkSession, base: str) -> DataFrame:
+    return seg.svd_spectrum(spark, seg.truncated_svd(default_matrix(spark, base)))
+
+
+def _features(spark: SparkSession, base: str):
+    m = default_matrix(spark, base)
+    svd = seg.truncated_svd(m)
+    return m, svd, materialize(seg.svd_features(m, svd))
+
+
+def svd_features(spark: SparkSession, base: str) -> DataFrame:
+    return _features(spark, base)[2]
+
+
+def _segments(spark: SparkSession, base: str):
+    m, svd, feats = _features(spark, base)
+    clusters = materialize(seg.kmeans_segments(feats))
+    return m, svd, feats, clusters
+
+
+def kmeans_segments(spark: SparkSession, base: str) -> DataFrame:
+    return _segments(spark, base)[3]
+
+
+def cluster_sizes(spark: SparkSession, base: str) -> DataFrame:
+    return seg.cluster_sizes(kmeans_segments(spark, base))
+
+
+def silhouette_score(spark: SparkSession, base: str) -> DataFrame:
+    _, _, feats, clusters = _segments(spark, base)
+    return seg.silhouette_values(feats.join(clusters, "user_id"))
+
+
+def approx_silhouette_sampled(spark: SparkSession, base: str) -> DataFrame:
+    _, _, feats, clusters = _segments(spark, base)
+    labelled = materialize(feats.join(clusters, "user_id"))
+    values = seg.silhouette_values(labelled, seg.sample_anchors(labelled))
+    return values.agg(F.count(F.lit(1)).alias("anchors"),
+                      F.avg("silhouette").alias("silhouette_estimate"))
+
+
+def cluster_top_items(spark: SparkSession, base: str) -> DataFrame:
+    clusters = kmeans_segments(spark, base)
+    return seg.cluster_top_items(clusters, top_activity_cap(spark, base), catalogue(spark, base))

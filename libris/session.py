@@ -21,6 +21,7 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -63,3 +64,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name under the checkpoint root for one run of a job."""
     root = checkpoint_root(spark)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the stored copy.
+
+    Used for intermediates that several later steps read: it cuts their
+    lineage (a lost executor re-reads the stored rows instead of recomputing
+    the upstream joins) and keeps plans small.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
