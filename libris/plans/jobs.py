@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from libris.operators import cleaning, evaluation, matrix as mx, profiling, recommend as rec
-from libris.operators import segmentation as seg, similarity as sim
-from libris.session import materialize
-from libris.sources import tables
+from libris.operators import approx, segmentation as seg, similarity as sim
+from libris.plans import report, serving
+from libris.session import materialize, scratch_path
+from libris.sources import dataset, legacy, tables
 
 
 # --- shared steps -----------------------------------------------------------
@@ -267,3 +268,69 @@ def approx_silhouette_sampled(spark: SparkSession, base: str) -> DataFrame:
 def cluster_top_items(spark: SparkSession, base: str) -> DataFrame:
     clusters = kmeans_segments(spark, base)
     return seg.cluster_top_items(clusters, top_activity_cap(spark, base), catalogue(spark, base))
+
+
+def cluster_users(spark: SparkSession, base: str) -> DataFrame:
+    """Segmentation summary; the reader-to-cluster table is written to a run folder."""
+    run = report.Run(spark, base)
+    _, clusters, _, _ = run.segments()
+    clusters.write.mode("overwrite").parquet(scratch_path(spark, "user_clusters"))
+    return run.cluster_summary()
+
+
+# --- reports and publishing ------------------------------------------------
+
+def kpi_report(spark: SparkSession, base: str) -> DataFrame:
+    return report.kpi_report(report.Run(spark, base))
+
+
+def library_batch_run(spark: SparkSession, base: str) -> DataFrame:
+    return report.batch_run(spark, base, scratch_path(spark, "batch-run"))
+
+
+def library_notebook_report(spark: SparkSession, base: str) -> DataFrame:
+    return report.notebook_report(spark, base, scratch_path(spark, "report"))
+
+
+def publish_results_csv(spark: SparkSession, base: str) -> DataFrame:
+    named = report.notebook_tables(report.Run(spark, base))
+    return report.publish_results_csv(named, scratch_path(spark, "published"))
+
+
+# --- sources ---------------------------------------------------------------
+
+def load_dataset(spark: SparkSession, base: str) -> DataFrame:
+    return dataset.load_dataset(spark, dataset.default_candidates(base))[1]
+
+
+def decode_legacy_files(spark: SparkSession, base: str) -> DataFrame:
+    return legacy.decode_legacy_files(tables.export_lines(spark, base))
+
+
+def parse_legacy_lines(spark: SparkSession, base: str) -> DataFrame:
+    return legacy.parse_legacy_lines(decode_legacy_files(spark, base))
+
+
+def legacy_strict_load(spark: SparkSession, base: str) -> DataFrame:
+    out = scratch_path(spark, "legacy")
+    ratings, malformed = legacy.legacy_strict_load(tables.export_lines(spark, base),
+                                                   out + "/users", out + "/books")
+    malformed.write.mode("overwrite").parquet(out + "/malformed")
+    return ratings
+
+
+# --- serving ---------------------------------------------------------------
+
+def serve_recommendation_requests(spark: SparkSession, base: str) -> DataFrame:
+    return serving.serve_requests(default_matrix(spark, base), materialize(catalogue(spark, base)),
+                                  tables.rec_requests(spark, base))
+
+
+# --- approximate estimators ------------------------------------------------
+
+def approx_distinct_counts(spark: SparkSession, base: str) -> DataFrame:
+    return approx.distinct_counts(explicit_ratings(spark, base))
+
+
+def approx_top_items(spark: SparkSession, base: str) -> DataFrame:
+    return approx.top_items(explicit_ratings(spark, base))
