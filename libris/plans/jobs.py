@@ -14,6 +14,7 @@ from libris.operators import approx, segmentation as seg, similarity as sim
 from libris.plans import report, serving
 from libris.session import materialize, scratch_path
 from libris.sources import dataset, legacy, tables
+from libris.streaming import ingest, requests
 
 
 # --- shared steps -----------------------------------------------------------
@@ -334,3 +335,30 @@ def approx_distinct_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_top_items(spark: SparkSession, base: str) -> DataFrame:
     return approx.top_items(explicit_ratings(spark, base))
+
+
+# --- streaming -------------------------------------------------------------
+
+def ratings_stream_clean_ingest(spark: SparkSession, base: str) -> DataFrame:
+    run = scratch_path(spark, "ratings-ingest")
+    return ingest.ingest_clean_ratings(spark, tables.table_path(base, "ratings"), run + "/table",
+                                       run + "/checkpoint")
+
+
+def streaming_item_popularity(spark: SparkSession, base: str) -> DataFrame:
+    run = scratch_path(spark, "item-popularity")
+    return ingest.item_popularity_stream(spark, tables.table_path(base, "ratings"), run + "/state",
+                                         run + "/checkpoint", catalogue(spark, base))
+
+
+def streaming_daily_rating_counts(spark: SparkSession, base: str) -> DataFrame:
+    run = scratch_path(spark, "daily-counts")
+    return ingest.daily_counts_stream(spark, tables.table_path(base, "ratings"), run + "/state",
+                                      run + "/checkpoint")
+
+
+def stream_recommendation_requests(spark: SparkSession, base: str) -> DataFrame:
+    run = scratch_path(spark, "request-stream")
+    return requests.answer_request_stream(spark, tables.table_path(base, "rec_requests"),
+                                          default_matrix(spark, base), materialize(catalogue(spark, base)),
+                                          run + "/results", run + "/checkpoint")
