@@ -31,8 +31,10 @@ def default_matrix(spark: SparkSession, base: str, **caps) -> DataFrame:
     return materialize(mx.rating_matrix(explicit_ratings(spark, base), **caps))
 
 
-def _seeds(spark: SparkSession, base: str):
-    return rec.default_seeds(default_matrix(spark, base), catalogue(spark, base)).first()
+def _with_seeds(spark: SparkSession, base: str):
+    """The materialized default matrix, the catalogue and the default seeds row."""
+    m, books = default_matrix(spark, base), materialize(catalogue(spark, base))
+    return m, books, rec.default_seeds(m, books).first()
 
 
 # --- cleaning ---------------------------------------------------------------
@@ -91,8 +93,7 @@ def default_seeds(spark: SparkSession, base: str) -> DataFrame:
 
 
 def recommend_for_user(spark: SparkSession, base: str) -> DataFrame:
-    seeds = _seeds(spark, base)
-    m, books = default_matrix(spark, base), catalogue(spark, base)
+    m, books, seeds = _with_seeds(spark, base)
     if seeds["seed_user"] is None:
         return rec.recommend_for_users(m, books, m.select("user_id").limit(0))
     return rec.recommend_for_user(m, books, seeds["seed_user"])
@@ -108,9 +109,9 @@ def recommend_for_users_uncapped(spark: SparkSession, base: str) -> DataFrame:
 
 
 def similar_items(spark: SparkSession, base: str) -> DataFrame:
-    m, books = default_matrix(spark, base), catalogue(spark, base)
-    seeds = rec.default_seeds(m, books).select("seed_isbn").withColumnRenamed("seed_isbn", "isbn")
-    return rec.similar_items(m, books, seeds)
+    m, books, seeds = _with_seeds(spark, base)
+    seed = spark.createDataFrame([(seeds["seed_isbn"],)], "isbn string")
+    return rec.similar_items(m, books, seed)
 
 
 def similar_items_all(spark: SparkSession, base: str) -> DataFrame:
@@ -118,16 +119,16 @@ def similar_items_all(spark: SparkSession, base: str) -> DataFrame:
 
 
 def title_search(spark: SparkSession, base: str) -> DataFrame:
-    keyword = _seeds(spark, base)["seed_keyword"]
-    m, books = default_matrix(spark, base), catalogue(spark, base)
+    m, books, seeds = _with_seeds(spark, base)
+    keyword = seeds["seed_keyword"]
     if keyword is None:
         return rec.title_search(m, books, "", literal=True).limit(0)
     return rec.title_search(m, books, keyword)
 
 
 def similar_by_title(spark: SparkSession, base: str) -> DataFrame:
-    keyword = _seeds(spark, base)["seed_keyword"]
-    return rec.similar_by_title(default_matrix(spark, base), catalogue(spark, base), keyword)
+    m, books, seeds = _with_seeds(spark, base)
+    return rec.similar_by_title(m, books, seeds["seed_keyword"])
 
 
 # --- profiling --------------------------------------------------------------
