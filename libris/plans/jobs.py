@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from libris.operators import cleaning, evaluation, matrix as mx, profiling, recommend as rec
-from libris.operators import approx, segmentation as seg, similarity as sim
+from libris.operators import approx, approximate_neighbors, segmentation as seg, similarity as sim
 from libris.plans import report, serving
 from libris.session import materialize, scratch_path
 from libris.sources import dataset, legacy, tables
@@ -363,3 +363,15 @@ def stream_recommendation_requests(spark: SparkSession, base: str) -> DataFrame:
     return requests.answer_request_stream(spark, tables.table_path(base, "rec_requests"),
                                           default_matrix(spark, base), materialize(catalogue(spark, base)),
                                           run + "/results", run + "/checkpoint")
+
+
+def approx_similar_items_uncapped(spark: SparkSession, base: str) -> DataFrame:
+    m = default_matrix(spark, base, max_users=None, max_books=None)
+    out = approximate_neighbors.approximate_similar_items(m)
+    return rec.attach_metadata(out.withColumnRenamed("isbn", "seed_isbn").withColumnRenamed("other_isbn", "isbn"),
+                               catalogue(spark, base)).select(*rec.SIMILAR_COLUMNS)
+
+
+def approx_user_neighbors_uncapped(spark: SparkSession, base: str) -> DataFrame:
+    m = default_matrix(spark, base, max_users=None, max_books=None)
+    return approximate_neighbors.approximate_user_neighbors(m)
