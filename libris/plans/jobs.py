@@ -27,8 +27,17 @@ def catalogue(spark: SparkSession, base: str) -> DataFrame:
     return cleaning.clean_books(tables.books(spark, base))
 
 
+def stored_explicit_ratings(spark: SparkSession, base: str) -> DataFrame:
+    """Explicit ratings written once, for jobs that read them several times.
+
+    The support filter and caps read the rows three times each; storing them
+    once keeps the raw scan and the de-duplication shuffle from repeating.
+    """
+    return materialize(explicit_ratings(spark, base))
+
+
 def default_matrix(spark: SparkSession, base: str, **caps) -> DataFrame:
-    return materialize(mx.rating_matrix(explicit_ratings(spark, base), **caps))
+    return materialize(mx.rating_matrix(stored_explicit_ratings(spark, base), **caps))
 
 
 def _with_seeds(spark: SparkSession, base: str):
@@ -50,11 +59,11 @@ def clean_ratings(spark: SparkSession, base: str) -> DataFrame:
 # --- matrix -----------------------------------------------------------------
 
 def min_support_filter(spark: SparkSession, base: str) -> DataFrame:
-    return mx.min_support_filter(explicit_ratings(spark, base))
+    return mx.min_support_filter(stored_explicit_ratings(spark, base))
 
 
 def top_activity_cap(spark: SparkSession, base: str) -> DataFrame:
-    return mx.capped_ratings(explicit_ratings(spark, base))
+    return mx.capped_ratings(stored_explicit_ratings(spark, base))
 
 
 def rating_matrix(spark: SparkSession, base: str) -> DataFrame:
