@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import atexit
 import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings the jobs are tuned for. AQE re-plans joins at runtime from
 #: measured shuffle sizes (broadcast only below the threshold) and splits
@@ -66,12 +67,28 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and continue from the stored copy.
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet to the shared scratch folder and continue from the stored copy.
 
-    Used for intermediates that several later steps read: it cuts their
-    lineage (a lost executor re-reads the stored rows instead of recomputing
-    the upstream joins) and keeps plans small.
+    Used for intermediates that several later steps read: it cuts their lineage (a lost
+    executor re-reads the stored rows instead of recomputing the upstream joins), keeps plans
+    small, and lets the optimizer see the true size. The copies are deleted when the process
+    ends.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, "step")
+    df.write.parquet(path)
+    if not _TEMPORARY:
+        atexit.register(_delete_temporary, df.sparkSession._jvm, df.sparkSession._jsc.hadoopConfiguration())
+    _TEMPORARY.append(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+#: Stored intermediates of this process, each in a folder of its own.
+_TEMPORARY: list[str] = []
+
+
+def _delete_temporary(jvm, hadoop_conf) -> None:
+    """Delete the stored intermediates; the JVM outlives the session until the process ends."""
+    while _TEMPORARY:
+        path = jvm.org.apache.hadoop.fs.Path(_TEMPORARY.pop())
+        path.getFileSystem(hadoop_conf).delete(path, True)
