@@ -15,6 +15,7 @@ from libris.operators import cleaning, evaluation, matrix as mx, profiling, reco
 from libris.operators import segmentation as seg
 from libris.session import materialize
 from libris.sources import tables
+from libris.sources.csv_files import write_csv
 
 
 class Run:
@@ -152,18 +153,6 @@ def notebook_report(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
     return _report(spark, counts)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Comma-separated UTF-8 with a header; quotes doubled; null as an empty field."""
-    (df.write.mode("overwrite").option("header", True).option("sep", ",").option("quote", '"')
-       .option("escape", '"').option("nullValue", "").option("encoding", "UTF-8").csv(path))
-
-
-def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read back a folder written by :func:`write_csv` with the table's schema."""
-    return (spark.read.schema(schema).option("header", True).option("quote", '"').option("escape", '"')
-                 .option("multiLine", True).option("nullValue", "").csv(path))
-
-
 def publish_results_csv(named: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Write each table to ``out_dir/<name>`` as CSV; skip an empty recommendations table."""
     spark = next(iter(named.values())).sparkSession

@@ -1,15 +1,20 @@
-"""Comma-separated exports: encoding detection and reading."""
+"""Comma-separated files: encoding detection, reading, and faithful writing."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+
+#: Stands for "no value" while reading, so that quoted empty text is not taken for null.
+_NO_VALUE = "\u0000"
 
 
 def detect_encoding(spark: SparkSession, path: str) -> str:
     """'UTF-8' when every line of the file(s) is valid UTF-8, else 'ISO-8859-1'."""
     lines = spark.read.text(path)
-    bad = lines.where(~F.is_valid_utf8("value")).limit(1).count()
-    return "UTF-8" if bad == 0 else "ISO-8859-1"
+    return "UTF-8" if lines.where(~F.is_valid_utf8("value")).isEmpty() else "ISO-8859-1"
 
 
 def read_csv_smart(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
@@ -17,7 +22,39 @@ def read_csv_smart(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
 
     The encoding falls back from UTF-8 to Latin-1 for the whole file when any
     line is not valid UTF-8; types are applied by the table's declared schema.
+    Quoted fields may hold line breaks.
     """
     return (spark.read.option("header", True).option("sep", sep).option("quote", '"')
                  .option("escape", '"').option("encoding", detect_encoding(spark, path))
-                 .option("inferSchema", False).csv(path))
+                 .option("multiLine", True).option("inferSchema", False).csv(path))
+
+
+def _field(name: str) -> Column:
+    text = F.col(f"`{name}`").cast("string")
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.isNull(), "").when(text.rlike(r'[",\r\n]|^\s|\s$|^$'), quoted).otherwise(text)
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write comma-separated UTF-8 with a header in every file, replacing earlier output.
+
+    Fields with a comma, quote, line break or outer white space are quoted, inner quotes
+    doubled. Null is an empty field and empty text a quoted one, so both can be read back.
+    (Spark's own CSV writer leaves a lone carriage return unquoted.)
+    """
+    header = ",".join('"' + name.replace('"', '""') + '"' if any(c in name for c in '",\r\n') else name
+                      for name in df.columns)
+
+    def with_header(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.RecordBatch.from_arrays([pa.array([header])], names=["value"])
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays(batch.columns, names=["value"])
+
+    lines = df.select(F.concat_ws(",", *map(_field, df.columns)).alias("value"))
+    lines.mapInArrow(with_header, "value string").write.mode("overwrite").text(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read back a folder written by :func:`write_csv` with the table's schema."""
+    return (spark.read.schema(schema).option("header", True).option("quote", '"').option("escape", '"')
+                 .option("multiLine", True).option("lineSep", "\n").option("nullValue", _NO_VALUE).csv(path))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from libris.sources.csv_files import read_csv_smart
 from libris.sources.tables import SCHEMAS, canonical
@@ -23,16 +23,20 @@ def default_candidates(base: str) -> list[str]:
     return [os.path.join(base, "data", "raw"), os.path.join(base, "data", "sample"), base]
 
 
+def _complete(exported: DataFrame, name: str) -> DataFrame:
+    """Add what the comma-separated files leave out: the order of books, and rating times."""
+    if name == "books":
+        return exported.withColumn("line_no", F.monotonically_increasing_id() + 1)
+    return exported.withColumn("rated_at", F.lit(None).cast("timestamp")) if name == "ratings" else exported
+
+
 def _try_read(spark: SparkSession, location: str, name: str) -> DataFrame | None:
     for file_name in FILE_NAMES[name]:
         path = os.path.join(location, file_name)
         try:
             if file_name.endswith(".csv"):
-                df = read_csv_smart(spark, path)
-            else:
-                df = spark.read.parquet(path)
-            df.schema  # resolves the path now
-            return df
+                return _complete(read_csv_smart(spark, path), name)
+            return spark.read.parquet(path)
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 continue

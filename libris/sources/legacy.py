@@ -11,13 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from libris.functions.parsing import null_tokens, plain_decimal, strip_ws
+from libris.session import materialize
 
 UTF8, LATIN1 = "UTF-8", "ISO-8859-1"
 
-# One field: a quoted run (quotes doubled inside, possibly cut at the line
-# end) or any text up to the next separator, each preceded by line start or ';'.
-# Possessive quantifiers keep the matcher from recursing per character on long fields.
-_FIELD = r'(?:^|;)("(?:[^"]++|"")*+(?:"|$)|[^;]*+)'
+# One field with the ';' before it (the line gets one in front, so that no match is empty): a
+# quoted run, with quotes doubled inside and possibly cut at the line end, or any text up to the
+# next separator. Possessive quantifiers keep the matcher from recursing on long fields.
+_FIELD = r';("(?:[^"]++|"")*+(?:"[^;]*+|\z)|[^;]*+)'
 
 
 def decode_legacy_files(lines: DataFrame) -> DataFrame:
@@ -41,10 +42,10 @@ def decode_legacy_files(lines: DataFrame) -> DataFrame:
 
 def split_fields(text: F.Column) -> F.Column:
     """Split a line on ';' outside double quotes and unquote each field."""
-    raw = F.regexp_extract_all(text, F.lit(_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(";"), text), F.lit(_FIELD), 1)
+    inner = r'^"((?:[^"]++|"")*+)"?'
     return F.transform(raw, lambda f: F.when(
-        f.startswith('"'),
-        F.regexp_replace(F.regexp_replace(f, r'^"|"$', ""), '""', '"')).otherwise(f))
+        f.startswith('"'), F.replace(F.regexp_replace(f, inner, "$1"), F.lit('""'), F.lit('"'))).otherwise(f))
 
 
 def parse_legacy_lines(decoded: DataFrame) -> DataFrame:
@@ -73,12 +74,28 @@ def field(name: str) -> F.Column:
     return F.get(F.col("fields"), F.array_position("header", F.lit(name)).cast("int") - 1)
 
 
+#: Header names of the fields that must hold whole numbers.
+WHOLE_NUMBERS = ["User-ID", "Age", "Year", "Book-Rating", "Rating"]
+
+
 def integral(col: F.Column, what: str) -> F.Column:
     """Parse a trimmed decimal; null when unparseable; a fractional value fails the job."""
     v = plain_decimal(null_tokens(col))
-    return F.when(v.isNull(), F.lit(None).cast("long")).when(
-        v != F.floor(v), F.raise_error(F.concat(F.lit(f"fractional {what}: "), col))
-    ).otherwise(v.cast("long"))
+    return F.when(v % 1 == 0, v.cast("long")).when(
+        v.isNotNull(), F.raise_error(F.concat(F.lit(f"fractional {what}: "), col)).cast("long"))
+
+
+def require_whole_numbers(parsed: DataFrame) -> None:
+    """Fail, naming the line, if any numeric field of a well-formed line has a fraction.
+
+    This looks at every line, also at those that are dropped later for another field.
+    """
+    fractions = [F.when(plain_decimal(null_tokens(field(name))) % 1 != 0, F.concat(F.lit(f"{name} "), field(name)))
+                 for name in WHOLE_NUMBERS]
+    found = (parsed.where(F.col("status") == "ok").select("file_name", "line_no", F.coalesce(*fractions).alias("value"))
+             .where(F.col("value").isNotNull()).limit(1).collect())
+    if found:
+        raise ValueError(f"fractional {found[0].value} in {found[0].file_name}, line {found[0].line_no}")
 
 
 def _kind(kind: str) -> F.Column:
@@ -86,7 +103,7 @@ def _kind(kind: str) -> F.Column:
     if kind == "ratings":
         return F.array_contains(header, "Book-Rating") | F.array_contains(header, "Rating")
     if kind == "users":
-        return F.array_contains(header, "Location")
+        return F.array_contains(header, "User-ID") & ~_kind("ratings") & ~F.array_contains(header, "ISBN")
     return F.array_contains(header, "Title")
 
 
@@ -129,13 +146,14 @@ def strict_books(parsed: DataFrame) -> DataFrame:
 
 
 def legacy_strict_load(lines: DataFrame, users_path: str, books_path: str) -> tuple[DataFrame, DataFrame]:
-    """Decode, parse and strictly load legacy exports.
+    """Decode, parse and strictly load legacy exports; fail on any fractional number.
 
     Writes the users and books tables (Parquet, replacing earlier output) and
     returns ``(ratings, malformed)``: the surviving rating records and the
     skipped lines with their file and line number.
     """
-    parsed = parse_legacy_lines(decode_legacy_files(lines))
+    parsed = materialize(parse_legacy_lines(decode_legacy_files(lines)))
+    require_whole_numbers(parsed)
     strict_users(parsed).write.mode("overwrite").parquet(users_path)
     strict_books(parsed).write.mode("overwrite").parquet(books_path)
     return strict_ratings(parsed), malformed_lines(parsed)

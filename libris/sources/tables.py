@@ -52,7 +52,7 @@ def canonical(df: DataFrame, name: str) -> DataFrame:
     missing = [c for c, _ in SCHEMAS[name] if c not in df.columns]
     if missing:
         raise ValueError(f"table {name!r} lacks declared columns {missing}")
-    return df.select(*[F.col(c).cast(t).alias(c) for c, t in SCHEMAS[name]])
+    return df.select(*[F.col(c).try_cast(t).alias(c) for c, t in SCHEMAS[name]])
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
