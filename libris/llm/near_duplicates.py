@@ -3,7 +3,8 @@
 A document is the set of its runs of five words. Its sketch has ``REGISTERS`` registers; each
 holds, on an exponential scale of base ``SCALE``, the smallest of the random exponential
 values that the set's members draw for it. Registers of two documents agree about as often as
-their members do, so documents that agree on all registers of a band become candidates. The
+their members do, so documents that agree on all registers of a band become candidates. Bands
+are long and many: documents that merely share a passage hardly ever meet in one. The
 registers that agree, lead and trail then give a likelihood estimate of the similarity of each
 candidate pair, and pairs that may reach the threshold are confirmed on their full sets.
 """
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from libris.llm.components import connected_components
 from libris.llm.text_hashing import chunks, mix, shingle_sets
@@ -25,17 +26,19 @@ SHINGLE = 5
 #: Least similarity of linked documents, in percent of the union of their sets.
 PERCENT = 75
 
-REGISTERS = 128
-#: Registers in a band. A linked pair misses all 32 bands with a chance under one in 100,000.
-BAND = 4
+REGISTERS = 256
+#: Bands, and the registers that each draws at random. A pair at the threshold misses all bands
+#: with a chance of about one in 3,000, a closer one far less often.
+BANDS, BAND = 100, 8
+_BAND_REGISTERS = np.random.default_rng(5).permuted(np.tile(np.arange(REGISTERS), (BANDS, 1)), axis=1)[:, :BAND]
 SCALE = 1.001
 RATE = 20.0
 LARGEST = (1 << 16) - 1
-#: Estimates this far below the threshold (five standard deviations) need no confirmation.
-MARGIN = 0.2
+#: Estimates this far below the threshold (nearly four standard deviations) need no confirmation.
+MARGIN = 0.1
 
-#: Pairs per document up to which the remaining candidates are listed outright.
-LISTED_PAIRS = 4
+#: Members of a bucket that one task compares with each other or with as many others.
+BLOCK_ROWS = 1000
 
 
 def sketch(sets: list[np.ndarray]) -> np.ndarray:
@@ -75,6 +78,21 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ], names=["doc_id", "n_shingles", "set_key", "registers"])
 
 
+def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per document and band: the bucket it falls into."""
+    salts = mix(np.arange(BAND, dtype=np.uint64)) | np.uint64(1)
+    for batch in batches:
+        for first in range(0, batch.num_rows, 500):
+            part = batch.slice(first, 500)
+            registers = np.frombuffer(b"".join(part.column("registers").to_pylist()), "<u2").reshape(-1, REGISTERS)
+            buckets = np.repeat(np.arange(BANDS, dtype=np.uint64)[None, :], part.num_rows, axis=0)
+            for salt, register in zip(salts, _BAND_REGISTERS.T):
+                buckets = mix(buckets) + registers[:, register] * salt
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.repeat(part.column("doc_id").to_numpy(), BANDS)),
+                pa.array(mix(buckets).reshape(-1).view(np.int64))], names=["doc_id", "bucket"])
+
+
 def estimate_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
     """Most likely Jaccard similarity of pairs of sets of known sizes, from their registers.
 
@@ -134,45 +152,57 @@ def _links(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame
     return materialize(with_texts.mapInArrow(_confirmed, "a long, b long"))
 
 
-def _linked_classes(buckets: DataFrame, sketches: DataFrame, texts: DataFrame, classes: int) -> DataFrame:
-    """All labels (node, component) that links between members of shared buckets lead to.
+def _open_pairs(rows: pa.Table) -> pa.Table:
+    """Likely pairs of different components in (a part of) one bucket.
 
-    Members of a bucket are compared with its smallest member first, which leaves the bucket
-    afterwards. Whatever is linked by then needs no further comparison. As soon as the pairs
-    that still join different components are few, they are all compared, so no link is lost
-    and a large group of near-copies never meets itself pair by pair.
+    Nearly all members of a large bucket belong to one component by now, so only the others are
+    compared with the rest. Rows of two blocks are compared across the blocks alone.
+    """
+    ids, component, block = (rows.column(c).to_numpy() for c in ("doc_id", "component", "block"))
+    registers = np.frombuffer(b"".join(rows.column("registers").to_pylist()), "<u2").reshape(-1, REGISTERS)
+    names, counts = np.unique(component, return_counts=True)
+    outside = np.flatnonzero(component != names[counts.argmax()])
+    one_block, waiting = block.min() == block.max(), np.ones(len(ids), bool)
+    found: list[tuple[int, int]] = []
+    for i in outside:
+        waiting[i] = False
+        others = np.flatnonzero(waiting & (component != component[i]) & (one_block | (block != block[i])))
+        agree = (registers[others] == registers[i]).mean(axis=1)
+        found += [(max(ids[i], o), min(ids[i], o)) for o in ids[others[agree >= PERCENT / 100 - MARGIN]]]
+    a, b = zip(*found) if found else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def _remaining_pairs(buckets: DataFrame, labels: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Likely pairs that share a bucket and are not connected yet, all of them.
+
+    Buckets with several components are cut into blocks, and every two blocks meet in one
+    group, so a group is never larger than two blocks.
+    """
+    rows = buckets.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
+        "component", F.coalesce("component", "doc_id"))
+    mixed = rows.groupBy("bucket").agg(
+        F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks"),
+        (F.min("component") < F.max("component")).alias("mixed")).where("mixed").select("bucket", "blocks")
+    placed = (rows.join(mixed, "bucket").join(sketches.select("doc_id", "registers"), "doc_id")
+              .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+    return (placed.groupBy("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+            .applyInArrow(_open_pairs, "a long, b long"))
+
+
+def _components(buckets: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
+    """Labels (node, component) that links between members of shared buckets lead to.
+
+    First each member is compared with the smallest one of its bucket, which connects groups of
+    near-copies without pairing them all. Then every pair that shares a bucket and is still
+    apart is judged, so no link is lost.
     """
-    links, labels = None, None
-    while True:
-        if labels is None:
-            open_buckets = buckets.withColumn("component", F.col("doc_id"))
-        else:
-            open_buckets = buckets.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-                "component", F.coalesce("component", "doc_id"))
-        mixed = (open_buckets.groupBy("bucket").agg(
-            F.min("doc_id").alias("pivot"), F.min_by("component", "doc_id").alias("pivot_component"),
-            F.count(F.lit(1)).alias("members"), F.min("component").alias("low"), F.max("component").alias("high"))
-            .where("low <> high"))
-        mixed = materialize(mixed)
-        todo = mixed.agg(F.sum(F.col("members") * (F.col("members") - 1) / 2)).first()[0]
-        if not todo:
-            return labels if labels is not None else buckets.sparkSession.createDataFrame([], "node long, component long")
-        open_buckets = materialize(open_buckets.join(
-            mixed.select("bucket", "pivot", "pivot_component"), "bucket"))
-        listed = todo <= LISTED_PAIRS * classes
-        if listed:
-            other = open_buckets.select("bucket", F.col("doc_id").alias("b"), F.col("component").alias("component_b"))
-            pairs = (open_buckets.select("bucket", F.col("doc_id").alias("a"), "component").join(other, "bucket")
-                     .where("a > b and component <> component_b"))
-        else:
-            pairs = open_buckets.where("component <> pivot_component").select(
-                F.col("doc_id").alias("a"), F.col("pivot").alias("b"))
-        found = _links(pairs.select("a", "b").distinct(), sketches, texts)
-        links = found if links is None else links.unionByName(found)
-        labels = materialize(connected_components(links))
-        if listed:
-            return labels
-        buckets = open_buckets.where("doc_id <> pivot").select("bucket", "doc_id")
+    first = buckets.groupBy("bucket").agg(F.min("doc_id").alias("b"))
+    stars = buckets.join(first, "bucket").select(F.col("doc_id").alias("a"), "b").where("a <> b")
+    links = _links(stars.distinct(), sketches, texts)
+    rest = materialize(_remaining_pairs(buckets, materialize(connected_components(links)), sketches).distinct())
+    return connected_components(links.unionByName(_links(rest, sketches, texts)))
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -190,16 +220,13 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     classes = materialize(filled.groupBy("set_key").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
         F.first("registers").alias("registers")))
-    width = 2 * BAND
-    bands = F.transform(F.sequence(F.lit(0), F.lit(REGISTERS // BAND - 1)),
-                        lambda i: F.xxhash64(i, F.substring("registers", i * width + 1, F.lit(width))))
-    in_bands = classes.select("doc_id", F.explode(bands).alias("bucket"))
-    shared = in_bands.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("bucket")
-    buckets = materialize(in_bands.join(shared, "bucket"))
+    in_bands = classes.select("doc_id", "registers").mapInArrow(_banded, "doc_id long, bucket long")
+    beside = Window.partitionBy("bucket").orderBy("doc_id")
+    alone = F.lag("doc_id").over(beside).isNull() & F.lead("doc_id").over(beside).isNull()
+    buckets = materialize(in_bands.withColumn("alone", alone).where("not alone").select("bucket", "doc_id"))
     texts = materialize(documents.select("doc_id", "text").join(buckets.select("doc_id").distinct(), "doc_id"))
-    labels = _linked_classes(buckets, classes, texts, classes.count())
     representatives = classes.select("set_key", "doc_id").join(
-        labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        _components(buckets, classes, texts).withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "set_key", F.coalesce("component", "doc_id").alias("component_id"))
     found = sketches.select("doc_id", "n_shingles", "set_key").join(representatives, "set_key", "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))

@@ -48,11 +48,11 @@ def test_odd_texts(spark):
                   12: "é b c d e f", 13: long_text, 14: long_text + " end", 15: "a\x0bb\x0cc d e f", 16: "a b c d e f"})
 
 
-def test_large_group_is_compared_through_pivots(spark, monkeypatch):
-    monkeypatch.setattr(nd, "LISTED_PAIRS", 0.01)
+def test_large_bucket_is_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(nd, "BLOCK_ROWS", 7)
     rng = random.Random(2)
     base = [f"w{i}" for i in range(120)]
-    check(spark, {i: edited(rng, base, rng.randrange(0, 6)) for i in range(60)})
+    check(spark, {i: edited(rng, base, rng.randrange(0, 9)) for i in range(60)})
 
 
 def test_empty_table_and_extra_columns(spark):
