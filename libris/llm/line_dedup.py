@@ -3,8 +3,9 @@
 A line is the set of its words. Two lines are similar when they share at least ``PERCENT`` of
 their united words. Words are ordered from rare to frequent; similar lines then must share one
 of their first few words (the prefix), so only lines that do are paired, and only if their
-lengths and the places of that word still allow enough common words. Each remaining pair is
-verified on its words. No similar pair is missed.
+lengths and the places of that word still allow enough common words. A 64-bit signature then
+bounds how many words two lines can share, which rules out nearly all chance pairs. Each
+remaining pair is verified on its words. No similar pair is missed.
 """
 
 from __future__ import annotations
@@ -16,15 +17,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from libris.llm.text_hashing import chunks, shingle_sets, word_hashes
+from libris.llm.text_hashing import chunks, run_hashes, shingle_sets, word_hashes
 from libris.session import materialize
 
 PERCENT = 85
 
 #: Frequent words that each task reports, and that are ranked in all. Any order of words gives
 #: the same result; ranking the frequent ones keeps them out of prefixes.
-REPORTED_WORDS = 1 << 15
-RANKED_WORDS = 1 << 17
+REPORTED_WORDS = 1 << 17
+RANKED_WORDS = 1 << 20
 
 
 def _frequent_words(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -34,19 +35,19 @@ def _frequent_words(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         words, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for batch in batches:
             for _, part in chunks(batch.column("text").to_pylist()):
-                new, n = np.unique(word_hashes(part)[0], return_counts=True)
+                new, n = np.unique(run_hashes(word_hashes(part)[0], 1), return_counts=True)
                 words, place = np.unique(np.concatenate([words, new]), return_inverse=True)
                 counts = np.bincount(place, np.concatenate([counts, n]), len(words)).astype(np.int64)
-                if len(words) > 8 * REPORTED_WORDS:
-                    top = np.sort(np.argpartition(counts, -4 * REPORTED_WORDS)[-4 * REPORTED_WORDS:])
+                if len(words) > 16 * REPORTED_WORDS:
+                    top = np.sort(np.argpartition(counts, -8 * REPORTED_WORDS)[-8 * REPORTED_WORDS:])
                     words, counts = words[top], counts[top]
         top = np.argsort(-counts, kind="stable")[:REPORTED_WORDS]
         yield pa.RecordBatch.from_arrays([pa.array(words[top].view(np.int64)), pa.array(counts[top])],
                                          names=["word", "uses"])
 
     ranked = (documents.select("text").mapInArrow(counted, "word long, uses long").groupBy("word")
-              .agg(F.sum("uses").alias("uses")).orderBy(F.desc("uses"), "word").limit(RANKED_WORDS).collect())
-    words = np.array([row.word for row in ranked], np.int64).view(np.uint64)
+              .agg(F.sum("uses").alias("uses")).orderBy(F.desc("uses"), "word").limit(RANKED_WORDS).select("word").toArrow())
+    words = ranked.column("word").to_numpy().view(np.uint64)
     order = np.argsort(words)
     return words[order], (len(words) - 1 - order).astype(np.int64)
 
@@ -65,7 +66,10 @@ def _least_shared(size: int) -> int:
 
 
 def _line_table(documents: DataFrame) -> DataFrame:
-    """All lines with a word: doc_id, line_no, words, line_key (equal for equal sets), prefix."""
+    """All lines with a word: doc_id, line_no, words, line_key (equal for equal sets), signature, prefix.
+
+    Each word flips one of the 64 bits of the signature.
+    """
     frequent, rank = _frequent_words(documents)
     table = documents.sparkSession.sparkContext.broadcast((frequent, rank))
 
@@ -80,29 +84,29 @@ def _line_table(documents: DataFrame) -> DataFrame:
                     if len(words):
                         prefix = _by_rarity(words, *table.value)[:len(words) - _least_shared(len(words)) + 1]
                         rows.append((doc_id, line_no, len(words), hashlib.blake2b(words.tobytes(), digest_size=16).digest(),
+                                     np.bitwise_xor.reduce(np.uint64(1) << (words >> np.uint64(58))).astype(np.int64),
                                      (prefix & np.uint64(0x7FFFFFFF)).astype(np.int32)))
-                columns = list(zip(*rows)) or [[]] * 5
-                kinds = [pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.list_(pa.int32())]
+                columns = list(zip(*rows)) or [[]] * 6
+                kinds = [pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.int64(), pa.list_(pa.int32())]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                                 names=["doc_id", "line_no", "words", "line_key", "prefix"])
+                                                 names=["doc_id", "line_no", "words", "line_key", "signature", "prefix"])
 
     return documents.select("doc_id", "text").mapInArrow(
-        lines, "doc_id long, line_no int, words int, line_key binary, prefix array<int>")
+        lines, "doc_id long, line_no int, words int, line_key binary, signature long, prefix array<int>")
 
 
 def _candidates(classes: DataFrame) -> DataFrame:
     """Pairs of lines that share a prefix word and may share enough words in all."""
-    marked = classes.select("line", "words", F.posexplode("prefix").alias("place", "word"))
-    shared = marked.groupBy("word").agg(F.count(F.lit(1)).alias("lines")).where("lines > 1").select("word")
-    marked = materialize(marked.join(shared, "word"))
-    a = marked.select("word", *[F.col(c).alias(f"{c}_a") for c in ("line", "words", "place")])
-    b = marked.select("word", *[F.col(c).alias(f"{c}_b") for c in ("line", "words", "place")])
-    least, most = F.least("words_a", "words_b"), F.greatest("words_a", "words_b")
-    # Words before the shared one cannot be common to both, unless an earlier word paired them.
-    common = 1 + F.least(F.col("words_a") - F.col("place_a"), F.col("words_b") - F.col("place_b")) - 1
-    reachable = common + F.least("place_a", "place_b")
-    return (a.join(b, "word").where((F.col("line_a") < F.col("line_b")) & (100 * least >= PERCENT * most)
-                                    & ((100 + PERCENT) * reachable >= PERCENT * (F.col("words_a") + F.col("words_b"))))
+    marked = classes.select("line", "words", "signature", F.posexplode("prefix").alias("place", "word"))
+    a, b = (marked.select("word", *[F.col(c).alias(f"{c}_{side}") for c in ("line", "words", "signature", "place")])
+            for side in "ab")
+    total = F.col("words_a") + F.col("words_b")
+    # The first word that both have in common has only the words from there on to share. Bits that
+    # differ between the signatures come from words that only one of the lines has.
+    by_place = F.least(F.col("words_a") - F.col("place_a"), F.col("words_b") - F.col("place_b"))
+    by_signature = (total - F.bit_count(F.col("signature_a").bitwiseXOR(F.col("signature_b")))) / 2
+    shared = F.least(by_place, by_signature, "words_a", "words_b")
+    return (a.join(b, "word").where((F.col("line_a") < F.col("line_b")) & ((100 + PERCENT) * shared >= PERCENT * total))
             .select("line_a", "line_b").distinct())
 
 
@@ -135,7 +139,7 @@ def similar_lines(documents: DataFrame) -> DataFrame:
     lines = materialize(_line_table(documents))
     classes = materialize(lines.groupBy("line_key").agg(
         F.min(_line_id(F.col("doc_id"), F.col("line_no"))).alias("line"), F.first("words").alias("words"),
-        F.first("prefix").alias("prefix")))
+        F.first("signature").alias("signature"), F.first("prefix").alias("prefix")))
     pairs = materialize(_candidates(classes))
     wanted = pairs.select(F.col("line_a").alias("line")).union(pairs.select("line_b")).distinct()
     texts = (documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))

@@ -73,18 +73,25 @@ def chunks(texts: Sequence[str | None]) -> Iterator[tuple[int, list[bytes]]]:
         yield first, held
 
 
+def _salts(length: int) -> np.ndarray:
+    return mix(np.arange(1, length + 1, dtype=np.uint64)) | np.uint64(1)
+
+
+def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
+    """One hash for every run of ``length`` neighbouring words."""
+    runs = np.zeros(max(len(hashes) - length + 1, 0), np.uint64)
+    for i, salt in enumerate(_salts(length)):
+        runs += hashes[i:i + len(runs)] * salt
+    return mix(runs)
+
+
 def shingle_sets(texts: Sequence[bytes], length: int) -> list[np.ndarray]:
     """Per text the sorted distinct hashes of its runs of ``length`` words.
 
     A text with fewer words is one run as a whole; one without words has none.
     """
     hashes, bounds = word_hashes(texts)
-    salts = mix(np.arange(1, length + 1, dtype=np.uint64)) | np.uint64(1)
-    runs = np.zeros(max(len(hashes) - length + 1, 0), np.uint64)
-    for i in range(length):
-        runs += hashes[i:i + len(runs)] * salts[i]
-    runs = mix(runs)
-    out = []
+    runs, salts, out = run_hashes(hashes, length), _salts(length), []
     for a, b in zip(bounds[:-1], bounds[1:]):
         if b - a >= length:
             out.append(np.unique(runs[a:b - length + 1]))
