@@ -24,11 +24,18 @@ SHARD_TOKENS = 1 << 18
 
 SHARDS = ("part int, shard long, n_tokens long, doc_ids binary, lengths binary, tokens binary")
 
-#: White space runs with the word after them. Byte-level tokenizers never join a word with white
-#: space that follows it, so these pieces can be encoded one by one. Separator controls
-#: (0x1C-0x1F) count as white space in Python but not in the tokenizer's own rules.
+#: White space with the word after it. Byte-level tokenizers never join a word with white space
+#: that follows it, so these pieces can be encoded one by one. Separator controls (0x1C-0x1F)
+#: count as white space in Python but not in the tokenizer's own rules.
 _PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
-_KEPT_PIECES = 400_000
+#: White space before a space, or a NUL. In texts without them, the spaces alone begin pieces.
+_SPACED = re.compile(r"\s |\0")
+#: Pieces that a worker remembers, about 250 MB.
+_KEPT_PIECES = 1_000_000
+
+
+def _pieces(text: str) -> list[str]:
+    return _PIECE.findall(text) if _SPACED.search(text) or text[:1] == " " else text.replace(" ", "\0 ").split("\0")
 
 
 def default_tokenizer() -> str:
@@ -45,18 +52,36 @@ class _Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.bits = max(self.tokenizer.get_vocab_size() - 1, 1).bit_length()
+        #: Bytes that each token stands for; the vocabulary spells every byte as one character.
+        self.token_bytes = np.zeros(1 << self.bits, np.int64)
+        for token, i in self.tokenizer.get_vocab().items():
+            self.token_bytes[i] = len(token)
         self.known: dict[str, bytes] = {}
 
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, new: list[str]) -> None:
+        """Encode pieces. Those from white space to a word's end can be encoded as one text."""
+        joined = [piece for piece in new if piece[:1].isspace() and not piece[-1:].isspace()
+                  and not "\x1c" <= piece[0] <= "\x1f"]
+        single = list(set(new).difference(joined))
+        self.known.update((piece, ids.tobytes()) for piece, ids in zip(single, self._ids(single)))
+        for first in range(0, len(joined), 2000):
+            part = joined[first:first + 2000]
+            ids = self._ids(["".join(part)])[0]
+            ends = np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum([len(p.encode()) for p in part])) + 1
+            data, start = ids.tobytes(), 0
+            for piece, end in zip(part, (4 * ends).tolist()):
+                self.known[piece] = data[start:end]
+                start = end
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        pieces = [_PIECE.findall(text or "") for text in texts]
+        pieces = [_pieces(text) if text else [] for text in texts]
         if len(self.known) > _KEPT_PIECES:
             self.known.clear()
-        new = list({piece for found in pieces for piece in found}.difference(self.known))
-        for first in range(0, len(new), 10_000):
-            part = new[first:first + 10_000]
-            encoded = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self.known.update((piece, np.array(e.ids, "<u4").tobytes()) for piece, e in zip(part, encoded))
+        self._learn(list(set().union(*pieces).difference(self.known)))
         ids_of = self.known.__getitem__
         return [b"".join(map(ids_of, found)) for found in pieces]
 
