@@ -4,9 +4,9 @@ A dense ranking ranks zero values too: a list with fewer than ``n``
 non-zero candidates is completed by the smallest ids that are neither
 excluded nor already listed. The fillers are found without a cross join:
 every id of the universe gets its ascending position once, and each group
-only probes the first ``2n + (its excluded count)`` positions, which are
-guaranteed to hold enough admissible ids. The work is linear in groups
-plus exclusions.
+with a short list probes only the first ``2n + (its excluded count)``
+positions, which are guaranteed to hold enough admissible ids. Full lists,
+nearly all of them, take no part in this.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from libris.functions.ranking import top_per_group
-from libris.session import checkpoint_root
+from libris.session import checkpoint_root, materialize
 
 _PART_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
@@ -55,15 +55,21 @@ def top_n_padded(groups: DataFrame, candidates: DataFrame, universe_pos: DataFra
     excluded     -- ``(group, item)`` pairs that may never appear
     Returns ``(group, rank, item, value)`` with ``min(n, admissible items)`` rows per group.
     """
-    best = top_per_group(candidates.select(group, item, value), group, value, item, n).drop("rank")
+    best = materialize(top_per_group(candidates.select(group, item, value), group, value, item, n))
+    full = best.where(F.col("rank") == n).select(group)
+    short = materialize(groups.select(group).distinct().join(full, group, "left_anti"))
+    ranked = best.select(group, "rank", item, value)
+    if short.isEmpty():
+        return ranked
+    excluded = excluded.join(short, group, "left_semi")
     ex_counts = excluded.groupBy(group).agg(F.count(F.lit(1)).alias("_e"))
-    probes = (groups.select(group).distinct()
-                    .join(ex_counts, group, "left")
+    probes = (short.join(ex_counts, group, "left")
                     .select(group, F.explode(F.sequence(
                         F.lit(1), F.lit(2 * n) + F.coalesce("_e", F.lit(0)).cast("int"))).alias("pos")))
     fillers = (probes.join(universe_pos.select(F.col(universe_pos.columns[0]).alias(item), "pos"), "pos")
                      .join(excluded.select(group, item), [group, item], "left_anti")
                      .select(group, item, F.lit(0.0).alias(value)))
-    merged = (best.unionByName(fillers)
+    merged = (best.join(short, group, "left_semi").select(group, item, value).unionByName(fillers)
                   .groupBy(group, item).agg(F.max(value).alias(value)))
-    return top_per_group(merged, group, value, item, n).select(group, "rank", item, value)
+    padded = top_per_group(merged, group, value, item, n).select(group, "rank", item, value)
+    return ranked.join(full, group, "left_semi").unionByName(padded)
