@@ -119,7 +119,11 @@ def holdout_items(capped: DataFrame, eval_users: DataFrame, seed: int = DEFAULT_
     """One liked book per evaluation reader, drawn by a seeded hash over the liked rows."""
     liked = (capped.where(F.col("rating") >= LIKED_RATING)
                    .join(eval_users.select("user_id"), "user_id", "left_semi"))
-    draw = F.struct(_row_hash(seed).alias("h"), F.col("isbn"))
+    # Equal rows are told apart by their number, so each row has a draw of its own.
+    copies = Window.partitionBy(*_ROW).orderBy("user_id")
+    liked = liked.withColumn("_copy", F.row_number().over(copies))
+    draw = F.struct(F.when(F.col("_copy") == 1, _row_hash(seed)).otherwise(
+        F.xxhash64(_row_hash(seed), "_copy")).alias("h"), F.col("isbn"))
     return (liked.groupBy("user_id")
                  .agg(F.min_by("isbn", draw).alias("isbn")))
 
@@ -151,25 +155,40 @@ def holdout_evaluation(matrix: DataFrame, capped: DataFrame, books_clean: DataFr
         F.coalesce(F.try_divide(hit_count, evaluated), F.lit(0.0)).cast("double").alias("hit_rate_at_k"))
 
 
-def precision_at_k(recommendations: DataFrame, relevant: DataFrame, k: int = 10) -> DataFrame:
+def precision_at_k(ranked_lists: DataFrame, relevant_sets: DataFrame, k: int = 10) -> DataFrame:
     """Precision@K and hit rates from ranked lists and relevant sets.
 
-    ``recommendations``: ``(user_id, items array)`` in rank order;
-    ``relevant``: ``(user_id, relevant array)``. Only readers in both count;
-    lists are cut to ``k`` before de-duplication and every reader adds ``k``
-    to the precision denominator. ``hits_per_user`` is total hits per reader
-    (may exceed 1); ``hit_rate_at_k`` is the share of readers with a hit.
+    Both tables hold ``(user_id, isbns)``, the lists best first. Readers in
+    both count, also with an empty or null list. The first ``k`` entries are
+    taken as they stand and each reader adds ``k`` to the precision
+    denominator; a reader's hits are the distinct relevant books among them,
+    so ``hits_per_reader`` may exceed 1. All shares are 0 without readers.
     """
-    joined = recommendations.join(relevant, "user_id")
-    hits = F.size(F.array_intersect(F.array_distinct(F.slice("items", 1, k)),
-                                    F.array_distinct("relevant")))
-    per_user = joined.select(hits.alias("_hits"))
-    return per_user.agg(
-        F.count(F.lit(1)).alias("users"),
-        F.coalesce(F.sum("_hits"), F.lit(0)).cast("long").alias("hits"),
-        F.coalesce(F.try_divide(F.sum("_hits"), F.count(F.lit(1)) * k), F.lit(0.0)).cast("double")
-         .alias("precision_at_k"),
-        F.coalesce(F.try_divide(F.sum("_hits"), F.count(F.lit(1))), F.lit(0.0)).cast("double")
-         .alias("hits_per_user"),
-        F.coalesce(F.try_divide(F.count_if(F.col("_hits") > 0), F.count(F.lit(1))), F.lit(0.0))
-         .cast("double").alias("hit_rate_at_k"))
+    listed = ranked_lists.select("user_id", F.slice("isbns", 1, k).alias("top"))
+    joined = listed.join(relevant_sets.select("user_id", F.col("isbns").alias("relevant")), "user_id")
+    found = F.size(F.array_compact(F.array_intersect("top", "relevant")))
+    hits = F.greatest(F.coalesce(found, F.lit(0)), F.lit(0))  # the size of a null list is -1 in some settings
+    counts = joined.select(hits.alias("hits")).agg(
+        F.count(F.lit(1)).alias("readers"), F.coalesce(F.sum("hits"), F.lit(0)).cast("long").alias("hits"),
+        F.count_if(F.col("hits") > 0).alias("hit"))
+
+    def share(part: str, whole: F.Column) -> F.Column:
+        return F.coalesce(F.try_divide(F.col(part), whole), F.lit(0.0)).cast("double")
+
+    return counts.select(
+        F.lit(k).cast("int").alias("k"), "readers", "hits",
+        share("hits", F.col("readers") * k).alias("precision_at_k"),
+        share("hits", F.col("readers")).alias("hits_per_reader"),
+        share("hit", F.col("readers")).alias("hit_rate_at_k"))
+
+
+PRECISION_AT_K_SQL = """
+WITH hits AS (
+  SELECT coalesce(len(list_filter(list_distinct(r.isbns[1:10]), x -> list_contains(s.isbns, x))), 0) AS n
+  FROM ranked_lists r JOIN relevant_sets s USING (user_id))
+SELECT CAST(10 AS INT) AS k, count(*) AS readers, CAST(coalesce(sum(n), 0) AS BIGINT) AS hits,
+       coalesce(sum(n) / nullif(count(*) * 10, 0), 0.0) AS precision_at_k,
+       coalesce(sum(n) / nullif(count(*), 0), 0.0) AS hits_per_reader,
+       coalesce(count(*) FILTER (n > 0) / nullif(count(*), 0), 0.0) AS hit_rate_at_k
+FROM hits
+"""

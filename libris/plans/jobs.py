@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from libris.operators import cleaning, evaluation, matrix as mx, profiling, recommend as rec
+from libris.operators import book_numbers, cleaning, comparison, evaluation, matrix as mx, profiling, recommend as rec
 from libris.operators import approx, approximate_neighbors, segmentation as seg, similarity as sim
 from libris.plans import report, serving
 from libris.session import materialize, scratch_path
@@ -180,7 +180,7 @@ def item_popularity(spark: SparkSession, base: str) -> DataFrame:
 
 
 def top_items(spark: SparkSession, base: str) -> DataFrame:
-    return profiling.top_items(item_popularity(spark, base))
+    return profiling.top_items(explicit_ratings(spark, base), catalogue(spark, base))
 
 
 def orphan_ratings_report(spark: SparkSession, base: str) -> DataFrame:
@@ -233,6 +233,31 @@ def holdout_evaluation_unmasked(spark: SparkSession, base: str) -> DataFrame:
     return _holdout(spark, base, False)
 
 
+def precision_at_k(spark: SparkSession, base: str) -> DataFrame:
+    return evaluation.precision_at_k(tables.read_table(spark, base, "ranked_lists"),
+                                     tables.read_table(spark, base, "relevant_sets"))
+
+
+def recommender_comparison(spark: SparkSession, base: str) -> DataFrame:
+    return comparison.recommender_comparison(train_test_split(spark, base))
+
+
+# --- catalogue and demand ---------------------------------------------------
+
+def link_ratings_to_catalogue(spark: SparkSession, base: str) -> DataFrame:
+    return book_numbers.link_ratings_to_catalogue(explicit_ratings(spark, base), catalogue(spark, base))
+
+
+def item_based_recommendations(spark: SparkSession, base: str) -> DataFrame:
+    m = default_matrix(spark, base, max_users=None, max_books=None)
+    return comparison.item_based_recommendations(m, catalogue(spark, base))
+
+
+def purchase_priorities(spark: SparkSession, base: str) -> DataFrame:
+    return comparison.purchase_priorities(explicit_ratings(spark, base), catalogue(spark, base),
+                                          recommend_for_users_uncapped(spark, base))
+
+
 # --- segmentation -----------------------------------------------------------
 
 def svd_spectrum(spark: SparkSession, base: str) -> DataFrame:

@@ -31,7 +31,8 @@ class Run:
         self.capped = materialize(mx.capped_ratings(self.explicit))
         self.matrix = materialize(mx.cells(self.capped))
         self.n_clusters, self.n_components, self.seed = n_clusters, n_components, seed
-        self._segments = None
+        self._segments = self._rmse = None
+        self._holdouts = {}
 
     def seed_user(self):
         return self.matrix.agg(F.min("user_id")).first()[0]
@@ -43,8 +44,10 @@ class Run:
         return rec.recommend_for_user(self.matrix, self.books, user)
 
     def rmse(self) -> DataFrame:
-        split = evaluation.train_test_split(self.explicit, seed=self.seed)
-        return materialize(evaluation.baseline_rmse(evaluation.baseline_predictions(split)))
+        if self._rmse is None:
+            split = evaluation.train_test_split(self.explicit, seed=self.seed)
+            self._rmse = materialize(evaluation.baseline_rmse(evaluation.baseline_predictions(split)))
+        return self._rmse
 
     def segments(self):
         """``(features, clusters, silhouette values, components)``; empty when no readers."""
@@ -66,8 +69,10 @@ class Run:
             values.agg(F.avg("silhouette")).scalar().alias("silhouette"))
 
     def holdout(self, remove: bool = True) -> DataFrame:
-        return materialize(evaluation.holdout_evaluation(self.matrix, self.capped, self.books,
-                                                         remove_holdout=remove, seed=self.seed))
+        if remove not in self._holdouts:
+            self._holdouts[remove] = materialize(evaluation.holdout_evaluation(
+                self.matrix, self.capped, self.books, remove_holdout=remove, seed=self.seed))
+        return self._holdouts[remove]
 
 
 def kpi_report(run: Run) -> DataFrame:
@@ -128,7 +133,7 @@ def notebook_tables(run: Run) -> dict[str, DataFrame]:
     _, clusters, _, _ = run.segments()
     return {
         "quality": profiling.quality_report(run.raw),
-        "top_books": profiling.top_items(profiling.item_popularity(run.explicit, run.books)),
+        "top_books": profiling.top_items(run.explicit, run.books),
         "rmse_results": evaluation.rmse_leaderboard(run.rmse()),
         "precision_hit_rate": run.holdout(),
         "user_clusters": clusters,

@@ -27,6 +27,8 @@ SCHEMAS: dict[str, list[tuple[str, str]]] = {
         ("user_id", "bigint"), ("seed_isbn", "string"), ("title_keyword", "string"),
         ("top_n", "int"), ("n_neighbors", "int"),
     ],
+    "ranked_lists": [("user_id", "bigint"), ("isbns", "array<string>")],
+    "relevant_sets": [("user_id", "bigint"), ("isbns", "array<string>")],
 }
 
 #: Source spellings of the canonical column names (CSV exports use these headers).
