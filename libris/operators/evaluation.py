@@ -184,7 +184,7 @@ def precision_at_k(ranked_lists: DataFrame, relevant_sets: DataFrame, k: int = 1
 
 PRECISION_AT_K_SQL = """
 WITH hits AS (
-  SELECT coalesce(len(list_filter(list_distinct(r.isbns[1:10]), x -> list_contains(s.isbns, x))), 0) AS n
+  SELECT coalesce(len(list_filter(list_distinct(r.isbns[1:10]), lambda x: list_contains(s.isbns, x))), 0) AS n
   FROM ranked_lists r JOIN relevant_sets s USING (user_id))
 SELECT CAST(10 AS INT) AS k, count(*) AS readers, CAST(coalesce(sum(n), 0) AS BIGINT) AS hits,
        coalesce(sum(n) / nullif(count(*) * 10, 0), 0.0) AS precision_at_k,

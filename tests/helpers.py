@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["books", "users", "ratings", "export_lines", "rec_requests"]
+TABLES = ["books", "users", "ratings", "export_lines", "rec_requests", "ranked_lists", "relevant_sets"]
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:

@@ -127,11 +127,11 @@ def test_baselines_with_a_given_split(spark):
 
 
 def test_precision_at_k(spark):
-    recs = spark.createDataFrame([(1, ["A", "B", "C"]), (2, ["D"]), (3, ["A"])], "user_id bigint, items array<string>")
-    rel = spark.createDataFrame([(1, ["A", "B"]), (2, ["D"]), (4, ["A"])], "user_id bigint, relevant array<string>")
+    recs = spark.createDataFrame([(1, ["A", "B", "C"]), (2, ["D"]), (3, ["A"])], "user_id bigint, isbns array<string>")
+    rel = spark.createDataFrame([(1, ["A", "B"]), (2, ["D"]), (4, ["A"])], "user_id bigint, isbns array<string>")
     r = evaluation.precision_at_k(recs, rel, k=2).first()
-    assert (r["users"], r["hits"]) == (2, 3)
-    assert r["precision_at_k"] == 0.75 and r["hits_per_user"] == 1.5 and r["hit_rate_at_k"] == 1.0
+    assert (r["readers"], r["hits"]) == (2, 3)
+    assert r["precision_at_k"] == 0.75 and r["hits_per_reader"] == 1.5 and r["hit_rate_at_k"] == 1.0
 
 
 def test_holdout_both_modes(spark, books):
