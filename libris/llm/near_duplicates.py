@@ -30,6 +30,7 @@ REGISTERS = 256
 #: Bands, and the registers that each draws at random. A pair at the threshold misses all bands
 #: with a chance of about one in 3,000, a closer one far less often.
 BANDS, BAND = 100, 8
+_BAND_BITS = 127
 _BAND_REGISTERS = np.random.default_rng(5).permuted(np.tile(np.arange(REGISTERS), (BANDS, 1)), axis=1)[:, :BAND]
 SCALE = 1.001
 RATE = 20.0
@@ -79,7 +80,7 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per document and band: the bucket it falls into."""
+    """One row per document and band: the bucket it falls into, with the band in its low bits."""
     salts = mix(np.arange(BAND, dtype=np.uint64)) | np.uint64(1)
     for batch in batches:
         for first in range(0, batch.num_rows, 500):
@@ -88,9 +89,10 @@ def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             buckets = np.repeat(np.arange(BANDS, dtype=np.uint64)[None, :], part.num_rows, axis=0)
             for salt, register in zip(salts, _BAND_REGISTERS.T):
                 buckets = mix(buckets) + registers[:, register] * salt
+            buckets = mix(buckets) & np.uint64(~_BAND_BITS & (1 << 64) - 1) | np.arange(BANDS, dtype=np.uint64)
             yield pa.RecordBatch.from_arrays([
                 pa.array(np.repeat(part.column("doc_id").to_numpy(), BANDS)),
-                pa.array(mix(buckets).reshape(-1).view(np.int64))], names=["doc_id", "bucket"])
+                pa.array(buckets.reshape(-1).view(np.int64))], names=["doc_id", "bucket"])
 
 
 def estimate_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
@@ -156,8 +158,10 @@ def _open_pairs(rows: pa.Table) -> pa.Table:
     """Likely pairs of different components in (a part of) one bucket.
 
     Nearly all members of a large bucket belong to one component by now, so only the others are
-    compared with the rest. Rows of two blocks are compared across the blocks alone.
+    compared with the rest. Rows of two blocks are compared across the blocks alone. A pair that
+    shares several buckets is reported by that of its first common band.
     """
+    band = rows.column("bucket")[0].as_py() & _BAND_BITS
     ids, component, block = (rows.column(c).to_numpy() for c in ("doc_id", "component", "block"))
     registers = np.frombuffer(b"".join(rows.column("registers").to_pylist()), "<u2").reshape(-1, REGISTERS)
     names, counts = np.unique(component, return_counts=True)
@@ -167,8 +171,10 @@ def _open_pairs(rows: pa.Table) -> pa.Table:
     for i in outside:
         waiting[i] = False
         others = np.flatnonzero(waiting & (component != component[i]) & (one_block | (block != block[i])))
-        agree = (registers[others] == registers[i]).mean(axis=1)
-        found += [(max(ids[i], o), min(ids[i], o)) for o in ids[others[agree >= PERCENT / 100 - MARGIN]]]
+        equal = registers[others] == registers[i]
+        likely = np.flatnonzero(equal.mean(axis=1) >= PERCENT / 100 - MARGIN)
+        first = equal[likely][:, _BAND_REGISTERS].all(axis=2).argmax(axis=1)
+        found += [(max(ids[i], o), min(ids[i], o)) for o in ids[others[likely[first == band]]]]
     a, b = zip(*found) if found else ((), ())
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
