@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from libris.session import materialize
 
 #: Rows up to which a stored lookup table is sent to every executor.
-MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_ROWS = 20_000
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -110,11 +110,16 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     lookup = broadcast_if_small(_anchored(spans))
     tokens = documents.select("doc_id", words(F.col("text")).alias("tokens"))
     marked = tokens.select("doc_id", "tokens", F.explode(fingerprints(F.col("tokens"), has_short)).alias("print"))
-    found = marked.select("doc_id", "tokens", F.col("print.place").alias("place"), F.col("print.key").alias("key"))
+    # Each fingerprint takes along just the words that a span around it can cover.
+    place = F.col("print.place")
+    first = F.greatest(place - SPAN + 1, F.lit(1))
+    found = marked.select("doc_id", place.alias("place"), F.col("print.key").alias("key"),
+                          (place - first + 1).alias("at"),
+                          F.slice("tokens", first, place - first + SPAN).alias("around"))
 
     def occurs(candidate: Column) -> Column:
-        start = F.col("place") - candidate["offset"]
-        return (start >= 1) & (F.slice("tokens", F.greatest(start, F.lit(1)), F.size(candidate["span"]))
+        start = F.col("at") - candidate["offset"]
+        return (start >= 1) & (F.slice("around", F.greatest(start, F.lit(1)), F.size(candidate["span"]))
                                == candidate["span"])
 
     matched = found.join(lookup, "key").select("doc_id", "place", F.filter("spans", occurs).alias("spans"))
