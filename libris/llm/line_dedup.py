@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from libris.llm.text_hashing import chunks, run_hashes, shingle_sets, word_hashes
+from libris.llm.text_hashing import CHUNK_BYTES, chunks, run_hashes, word_hashes, word_sets
 from libris.session import materialize
 
 PERCENT = 85
@@ -52,17 +52,12 @@ def _frequent_words(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return words[order], (len(words) - 1 - order).astype(np.int64)
 
 
-def _by_rarity(words: np.ndarray, frequent: np.ndarray, rank: np.ndarray) -> np.ndarray:
-    """Distinct words from rare to frequent; unranked words come first, by hash."""
+def _rarity(words: np.ndarray, frequent: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """Rank of each word among the frequent ones, -1 for any other."""
     if not len(frequent):
-        return words
+        return np.full(len(words), -1)
     place = np.minimum(np.searchsorted(frequent, words), len(frequent) - 1)
-    return words[np.argsort(np.where(frequent[place] == words, rank[place], -1), kind="stable")]
-
-
-def _least_shared(size: int) -> int:
-    """Fewest words that a line of ``size`` words shares with a similar one."""
-    return -(-size * PERCENT // 100)
+    return np.where(frequent[place] == words, rank[place], -1)
 
 
 def _line_table(documents: DataFrame) -> DataFrame:
@@ -75,21 +70,30 @@ def _line_table(documents: DataFrame) -> DataFrame:
 
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, texts = batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()
-            for first, part in chunks(texts):
-                split = [(ids[first + i], line_no, line) for i, text in enumerate(part)
-                         for line_no, line in enumerate(text.split(b"\n"))]
-                rows = []
-                for (doc_id, line_no, _), words in zip(split, shingle_sets([line for *_, line in split], 1)):
-                    if len(words):
-                        prefix = _by_rarity(words, *table.value)[:len(words) - _least_shared(len(words)) + 1]
-                        rows.append((doc_id, line_no, len(words), hashlib.blake2b(words.tobytes(), digest_size=16).digest(),
-                                     np.bitwise_xor.reduce(np.uint64(1) << (words >> np.uint64(58))).astype(np.int64),
-                                     (prefix & np.uint64(0x7FFFFFFF)).astype(np.int32)))
-                columns = list(zip(*rows)) or [[]] * 6
-                kinds = [pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.int64(), pa.list_(pa.int32())]
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                                 names=["doc_id", "line_no", "words", "line_key", "signature", "prefix"])
+            ids = batch.column("doc_id").to_numpy()
+            for first, part in chunks(batch.column("text").to_pylist()):
+                split = [text.split(b"\n") for text in part]
+                counts = np.array([len(found) for found in split])
+                line_no = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+                words, bounds = word_sets([line for found in split for line in found])
+                sizes = np.diff(bounds)
+                filled = np.flatnonzero(sizes)
+                # Words from rare to frequent within each line; unranked ones come first, by hash.
+                owner, rarity = np.repeat(np.arange(len(sizes)), sizes), _rarity(words, *table.value)
+                prefix = sizes - (sizes * PERCENT + 99) // 100 + 1  # all but the fewest words that must be shared
+                taken = np.arange(len(words)) - bounds[owner] < prefix[owner]
+                by_rarity = words[np.lexsort((rarity, owner))][taken] & np.uint64(0x7FFFFFFF)
+                flips = np.uint64(1) << (words >> np.uint64(58))
+                signature = np.bitwise_xor.reduceat(flips, bounds[filled]) if len(filled) else flips
+                keys = [hashlib.blake2b(words[a:b].tobytes(), digest_size=16).digest()
+                        for a, b in zip(bounds[filled].tolist(), bounds[filled + 1].tolist())]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.repeat(ids[first:first + len(part)], counts)[filled]),
+                    pa.array(line_no[filled].astype(np.int32)), pa.array(sizes[filled].astype(np.int32)),
+                    pa.array(keys, pa.binary()), pa.array(signature.view(np.int64)),
+                    pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(prefix[filled])]).astype(np.int32),
+                                             by_rarity.astype(np.int32))],
+                    names=["doc_id", "line_no", "words", "line_key", "signature", "prefix"])
 
     return documents.select("doc_id", "text").mapInArrow(
         lines, "doc_id long, line_no int, words int, line_key binary, signature long, prefix array<int>")
@@ -110,17 +114,33 @@ def _candidates(classes: DataFrame) -> DataFrame:
             .select("line_a", "line_b").distinct())
 
 
+def _shared_words(a: list[str], b: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Common and united words of pairs of lines; a line in several pairs is hashed once."""
+    place = {line: i for i, line in enumerate(dict.fromkeys(a + b))}
+    words, bounds = word_sets([line.encode("utf-8", "surrogatepass") for line in place])
+    sides = np.array([[place[line] for line in side] for side in (a, b)]).reshape(-1)
+    sizes = np.diff(bounds)[sides]
+    pair = np.repeat(np.tile(np.arange(len(a)), 2), sizes)
+    at = np.arange(sizes.sum()) + np.repeat(bounds[sides] - np.cumsum(sizes) + sizes, sizes)
+    order = np.lexsort((words[at], pair))
+    found, pair = words[at][order], pair[order]
+    twice = pair[1:][(found[1:] == found[:-1]) & (pair[1:] == pair[:-1])]
+    shared = np.bincount(twice, minlength=len(a))
+    return shared, sizes[:len(a)] + sizes[len(a):] - shared
+
+
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        similar = []
-        for first in range(0, batch.num_rows, 500):
-            part = batch.slice(first, 500)
-            a, b = (shingle_sets([t.encode("utf-8", "surrogatepass") for t in part.column(c).to_pylist()], 1)
-                    for c in ("text_a", "text_b"))
-            for x, y in zip(a, b):
-                shared = len(np.intersect1d(x, y, assume_unique=True))
-                similar.append(100 * shared >= PERCENT * (len(x) + len(y) - shared))
-        yield batch.select(["line_a", "line_b"]).filter(pa.array(similar, pa.bool_()))
+        a, b = (batch.column(c).to_pylist() for c in ("text_a", "text_b"))
+        similar, first, held = [], 0, 0
+        for i in range(len(a)):
+            held += len(a[i]) + len(b[i])
+            if held >= CHUNK_BYTES or i + 1 == len(a):
+                shared, united = _shared_words(a[first:i + 1], b[first:i + 1])
+                similar.append(100 * shared >= PERCENT * united)
+                first, held = i + 1, 0
+        if similar:
+            yield batch.select(["line_a", "line_b"]).filter(pa.array(np.concatenate(similar)))
 
 
 def _line_id(doc_id: Column, line_no: Column) -> Column:

@@ -99,3 +99,14 @@ def shingle_sets(texts: Sequence[bytes], length: int) -> list[np.ndarray]:
             whole = (hashes[a:b] * salts[:b - a]).sum(dtype=np.uint64) + np.uint64(b - a)
             out.append(mix(np.array([whole], np.uint64)) if b > a else np.zeros(0, np.uint64))
     return out
+
+
+def word_sets(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct words of each text as sorted hashes, and where each text's words begin."""
+    hashes, bounds = word_hashes(texts)
+    hashes, owner = run_hashes(hashes, 1), np.repeat(np.arange(len(texts)), np.diff(bounds))
+    order = np.lexsort((hashes, owner))
+    hashes, owner = hashes[order], owner[order]
+    new = np.ones(len(hashes), bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
+    return hashes[new], np.searchsorted(owner[new], np.arange(len(texts) + 1))
