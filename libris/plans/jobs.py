@@ -264,8 +264,8 @@ def svd_spectrum(spark: SparkSession, base: str) -> DataFrame:
     return seg.svd_spectrum(spark, seg.truncated_svd(default_matrix(spark, base)))
 
 
-def _features(spark: SparkSession, base: str):
-    m = default_matrix(spark, base)
+def _features(spark: SparkSession, base: str, **caps):
+    m = default_matrix(spark, base, **caps)
     svd = seg.truncated_svd(m)
     return m, svd, materialize(seg.svd_features(m, svd))
 
@@ -274,8 +274,8 @@ def svd_features(spark: SparkSession, base: str) -> DataFrame:
     return _features(spark, base)[2]
 
 
-def _segments(spark: SparkSession, base: str):
-    m, svd, feats = _features(spark, base)
+def _segments(spark: SparkSession, base: str, **caps):
+    m, svd, feats = _features(spark, base, **caps)
     clusters = materialize(seg.kmeans_segments(feats))
     return m, svd, feats, clusters
 
@@ -294,7 +294,8 @@ def silhouette_score(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_silhouette_sampled(spark: SparkSession, base: str) -> DataFrame:
-    _, _, feats, clusters = _segments(spark, base)
+    """Mean silhouette over sampled readers, segmented without the activity caps."""
+    _, _, feats, clusters = _segments(spark, base, max_users=None, max_books=None)
     labelled = materialize(feats.join(clusters, "user_id"))
     values = seg.silhouette_values(labelled, seg.sample_anchors(labelled))
     return values.agg(F.count(F.lit(1)).alias("anchors"),
