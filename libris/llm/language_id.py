@@ -21,8 +21,6 @@ UNDETERMINED = "und"
 #: Labelled documents per language, and characters of each, that training reads at most.
 SAMPLE_DOCUMENTS = 500
 SAMPLE_CHARACTERS = 512
-#: Mean probability below which a filter rejects a document.
-MIN_SCORE = 0.4
 
 
 @dataclass(frozen=True)
@@ -97,7 +95,10 @@ def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def identified_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents, with all their columns, whose language is clear."""
-    clear = predict_languages(documents, model).where(
-        (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_SCORE))
-    return clear.select(*documents.columns)
+    """The documents, with all their columns, that have a language.
+
+    Only texts without letters go. A low score marks a short text or a mix of languages, which is
+    no reason to drop it.
+    """
+    found = predict_languages(documents, model).where(F.col("lang_pred") != UNDETERMINED)
+    return found.select(*documents.columns)
