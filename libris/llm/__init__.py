@@ -10,5 +10,8 @@
 * ``language_id``       -- language of a text (recurrent network over bytes)
 * ``chat_examples``     -- one training example per assistant reply
 * ``line_dedup``        -- near-duplicate lines (exact set-similarity join)
+* ``vector_codes``      -- vectors as one codebook entry per part (Orchard's search)
+* ``vector_search``     -- exact largest inner products (MaxScore)
+* ``conversation_tree`` -- shared beginnings of conversations (centroid decomposition)
 * ``jobs``              -- the operators over a folder of tables
 """

@@ -1,17 +1,22 @@
 """The corpus operators over a folder of tables: each takes ``(spark, base)``.
 
-``base`` holds ``documents``, ``benchmark``, ``pages`` and ``conversations`` as Parquet. Each
-job applies one operator to its whole table and returns one row per document, page or
-conversation, with digests that make results easy to compare between runs.
+``base`` holds ``documents``, ``benchmark``, ``pages`` and ``embeddings`` as Parquet. Each job
+applies one operator to its whole table and returns one row per document, page or vector, with
+digests that make results easy to compare between runs.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from libris.llm import capture_history, chat_examples, decontamination, language_id, line_dedup
 from libris.llm import near_duplicates, quality_outliers, secret_scan, source_mixing, token_shards, web_archive
-from libris.session import scratch_path
+from libris.llm import vector_codes, vector_search
+from libris.llm.columns import broadcast_if_small
+from libris.llm.vectors import whole_vectors
+from libris.session import materialize, scratch_path
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -116,3 +121,20 @@ def page_captures(spark: SparkSession, base: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, base: str) -> DataFrame:
     """All lines of all documents with their similar lines, and which of them stay."""
     return line_dedup.similar_lines(_table(spark, base, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The code of every embedding in 1024ths, its error, and the error of its label as a whole."""
+    vectors = whole_vectors(_table(spark, base, "embeddings").select("vec_id", "label", "embedding"), 1024)
+    books = vector_codes.train_codebooks(vectors)
+    codes = materialize(vector_codes.encoded(vectors, books))
+    per_label = broadcast_if_small(codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")))
+    entries = hashlib.sha256(",".join(map(str, books.entries.flatten().tolist())).encode()).hexdigest()
+    return codes.join(per_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(entries).alias("codebooks_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The five best matches of every fiftieth embedding among all others, in 256ths."""
+    vectors = whole_vectors(_table(spark, base, "embeddings").select("vec_id", "embedding"), 256)
+    return vector_search.top_inner_products(vectors, F.col("vec_id") % 50 == 0, 5)
