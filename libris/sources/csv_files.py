@@ -1,32 +1,41 @@
-"""Comma-separated files: encoding detection, reading, and faithful writing."""
+"""Comma-separated files: reading them in parallel, and faithful writing."""
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
+
+from libris.sources.text_lines import decoded_lines, joined_records, numbered_lines
 
 #: Stands for "no value" while reading, so that quoted empty text is not taken for null.
 _NO_VALUE = "\u0000"
 
 
-def detect_encoding(spark: SparkSession, path: str) -> str:
-    """'UTF-8' when every line of the file(s) is valid UTF-8, else 'ISO-8859-1'."""
-    lines = spark.read.text(path)
-    return "UTF-8" if lines.where(~F.is_valid_utf8("value")).isEmpty() else "ISO-8859-1"
-
-
-def read_csv_smart(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
-    """Read a CSV with a header, doubled-quote escaping and every column as text.
+def read_csv_smart(spark: SparkSession, path: str, sep: str = ",", position: str | None = None) -> DataFrame:
+    """Read a CSV file, or a folder of them, with a header and every column as text.
 
-    The encoding falls back from UTF-8 to Latin-1 for the whole file when any
-    line is not valid UTF-8; types are applied by the table's declared schema.
-    Quoted fields may hold line breaks.
+    A file is UTF-8, or Latin-1 as a whole when any line is not valid UTF-8. Quotes are doubled
+    inside quoted fields, which may hold line breaks; large files are still read in parallel. An
+    empty field is null and a quoted empty one is empty text. Missing last fields are null, and
+    fields beyond the header are dropped. Columns take their names from the first header.
+    ``position`` names a further column for the place of each row, ascending in file order.
     """
-    return (spark.read.option("header", True).option("sep", sep).option("quote", '"')
-                 .option("escape", '"').option("encoding", detect_encoding(spark, path))
-                 .option("multiLine", True).option("inferSchema", False).csv(path))
+    records = joined_records(decoded_lines(numbered_lines(spark, path)))
+    options = {"sep": sep, "quote": '"', "escape": '"', "multiLine": "true", "nullValue": _NO_VALUE, "maxCharsPerColumn": "-1"}
+    headers = records.where("line_no = 1")
+    first = headers.orderBy("position").select(F.regexp_replace("text", "^\ufeff", "")).first()
+    if first is None:
+        raise ValueError(f"{path} has no header")
+    names = next(csv.reader([first[0]], delimiter=sep))
+    schema = T.StructType([T.StructField(f"_{i}", T.StringType()) for i in range(len(names))])
+    fields = F.from_csv("text", schema.simpleString()[len("struct<"):-1].replace(":", " "), options)
+    columns = [F.col(f"fields._{i}").alias(name) for i, name in enumerate(names)]
+    if position:
+        columns.append(F.col("position").alias(position))
+    return records.where("line_no > 1 and text <> ''").withColumn("fields", fields).select(*columns)
 
 
 def _field(name: str) -> Column:

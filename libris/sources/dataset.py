@@ -23,10 +23,9 @@ def default_candidates(base: str) -> list[str]:
     return [os.path.join(base, "data", "raw"), os.path.join(base, "data", "sample"), base]
 
 
-def _complete(exported: DataFrame, name: str) -> DataFrame:
-    """Add what the comma-separated files leave out: the order of books, and rating times."""
-    if name == "books":
-        return exported.withColumn("line_no", F.monotonically_increasing_id() + 1)
+def _read_exported(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a comma-separated table and add what it leaves out: the order of books, and rating times."""
+    exported = read_csv_smart(spark, path, position="line_no" if name == "books" else None)
     return exported.withColumn("rated_at", F.lit(None).cast("timestamp")) if name == "ratings" else exported
 
 
@@ -35,7 +34,7 @@ def _try_read(spark: SparkSession, location: str, name: str) -> DataFrame | None
         path = os.path.join(location, file_name)
         try:
             if file_name.endswith(".csv"):
-                return _complete(read_csv_smart(spark, path), name)
+                return _read_exported(spark, path, name)
             return spark.read.parquet(path)
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
@@ -44,24 +43,29 @@ def _try_read(spark: SparkSession, location: str, name: str) -> DataFrame | None
     return None
 
 
-def load_dataset(spark: SparkSession, candidates: list[str] | dict[str, list[str]]
-                 ) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Read books, ratings and users from their first existing candidate location.
+def find_dataset(spark: SparkSession, candidates: list[str] | dict[str, list[str]]
+                 ) -> tuple[dict[str, DataFrame], dict[str, str]]:
+    """Books, ratings and users with canonical columns, and the location that each was found in.
 
-    Returns the tables with canonical columns and a log of ``(table_name,
-    location, rows, columns)``. Fails naming the table when no location
-    holds it, or when a declared column is missing.
+    Each table is read from its first candidate location that holds it. Fails naming the table when
+    none does, or when a declared column is missing.
     """
-    loaded, log = {}, []
+    loaded, found = {}, {}
     for name in CORE_TABLES:
         places = candidates[name] if isinstance(candidates, dict) else candidates
         for location in places:
             df = _try_read(spark, location, name)
             if df is not None:
-                loaded[name] = canonical(df, name)
-                log.append((name, location, len(SCHEMAS[name])))
+                loaded[name], found[name] = canonical(df, name), location
                 break
         else:
             raise FileNotFoundError(f"no candidate location holds table {name!r}: {places}")
-    rows = [(name, location, loaded[name].count(), ncols) for name, location, ncols in log]
+    return loaded, found
+
+
+def load_dataset(spark: SparkSession, candidates: list[str] | dict[str, list[str]]
+                 ) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The tables of :func:`find_dataset` and a log of ``(table_name, location, rows, columns)``."""
+    loaded, found = find_dataset(spark, candidates)
+    rows = [(name, location, loaded[name].count(), len(SCHEMAS[name])) for name, location in found.items()]
     return loaded, spark.createDataFrame(rows, "table_name string, location string, rows bigint, columns int")
