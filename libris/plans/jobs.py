@@ -267,7 +267,7 @@ def svd_spectrum(spark: SparkSession, base: str) -> DataFrame:
 def _features(spark: SparkSession, base: str, **caps):
     m = default_matrix(spark, base, **caps)
     svd = seg.truncated_svd(m)
-    return m, svd, materialize(seg.svd_features(m, svd))
+    return m, svd, materialize(seg.svd_features(svd))
 
 
 def svd_features(spark: SparkSession, base: str) -> DataFrame:

@@ -53,10 +53,10 @@ class Run:
         """``(features, clusters, silhouette values, components)``; empty when no readers."""
         if self._segments is None:
             svd = seg.truncated_svd(self.matrix, self.n_components)
-            feats = materialize(seg.svd_features(self.matrix, svd))
+            feats = materialize(seg.svd_features(svd))
             clusters = materialize(seg.kmeans_segments(feats, self.n_clusters, self.seed))
             values = materialize(seg.silhouette_values(feats.join(clusters, "user_id")))
-            components = len(svd.values) if svd.decomposed else len(svd.books)
+            components = svd.components
             self._segments = (feats, clusters, values, components)
         return self._segments
 

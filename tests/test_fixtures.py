@@ -71,7 +71,7 @@ def test_singular_values(matrix):
     dense = np.array([[3, 4, 0, 0, 0], [4, 4, 7, 0, 0], [0, 6, 0, 8, 0], [0, 0, 0, 0, 9]], float)
     assert np.allclose(np.linalg.svd(dense, compute_uv=False)[:4], [11.344596, 9.0, 8.130019, 3.347078],
                        atol=1e-6)
-    feats = {r["user_id"]: np.array(r["features"]) for r in seg.svd_features(matrix, svd).collect()}
+    feats = {r["user_id"]: np.array(r["features"]) for r in seg.svd_features(svd).collect()}
     u, s, vt = np.linalg.svd(dense)
     expected = dense @ vt[:3].T
     for i, user in enumerate([1, 2, 3, 4]):
@@ -162,7 +162,7 @@ def test_planted_groups_are_recovered(spark):
                 rows.append((g * 10 + u + 1, f"G{g}I{i}", float(8 + (u + i) % 3)))
     m = spark.createDataFrame(rows, "user_id bigint, isbn string, rating double")
     svd = seg.truncated_svd(m)
-    clusters = seg.kmeans_segments(seg.svd_features(m, svd))
+    clusters = seg.kmeans_segments(seg.svd_features(svd))
     got = {r["user_id"]: r["cluster"] for r in clusters.collect()}
     groups = {}
     for user, c in got.items():
