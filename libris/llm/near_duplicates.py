@@ -12,11 +12,11 @@ candidate pair, and pairs that may reach the threshold are confirmed on their fu
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from libris.llm.components import connected_components
 from libris.llm.text_hashing import chunks, mix, shingle_sets
@@ -38,8 +38,8 @@ LARGEST = (1 << 16) - 1
 #: Estimates this far below the threshold (nearly four standard deviations) need no confirmation.
 MARGIN = 0.1
 
-#: Members of a bucket that one task compares with each other or with as many others.
-BLOCK_ROWS = 1000
+#: Documents, or members of their sets, that one task compares with as many others.
+BLOCK_ROWS, BLOCK_SHINGLES = 1000, 1_000_000
 
 
 def sketch(sets: list[np.ndarray]) -> np.ndarray:
@@ -154,61 +154,107 @@ def _links(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame
     return materialize(with_texts.mapInArrow(_confirmed, "a long, b long"))
 
 
-def _open_pairs(rows: pa.Table) -> pa.Table:
-    """Likely pairs of different components in (a part of) one bucket.
+def _opposed(rows: DataFrame, group: str, weight: Column, most: int) -> DataFrame:
+    """Deal the rows of each group that has several components into comparisons.
 
-    Nearly all members of a large bucket belong to one component by now, so only the others are
-    compared with the rest. Rows of two blocks are compared across the blocks alone. A pair that
-    shares several buckets is reported by that of its first common band.
+    ``rows`` holds doc_id, component and the group. Only rows outside a group's largest component
+    (``outside``) have to be compared with all others, so a group that is nearly joined is cheap
+    however large it is. Both sides are cut into blocks of about ``most`` in weight, and each two
+    blocks meet under one ``meeting``.
     """
-    band = rows.column("bucket")[0].as_py() & _BAND_BITS
-    ids, component, block = (rows.column(c).to_numpy() for c in ("doc_id", "component", "block"))
-    registers = np.frombuffer(b"".join(rows.column("registers").to_pylist()), "<u2").reshape(-1, REGISTERS)
-    names, counts = np.unique(component, return_counts=True)
-    outside = np.flatnonzero(component != names[counts.argmax()])
-    one_block, waiting = block.min() == block.max(), np.ones(len(ids), bool)
-    found: list[tuple[int, int]] = []
-    for i in outside:
-        waiting[i] = False
-        others = np.flatnonzero(waiting & (component != component[i]) & (one_block | (block != block[i])))
-        equal = registers[others] == registers[i]
-        likely = np.flatnonzero(equal.mean(axis=1) >= PERCENT / 100 - MARGIN)
-        first = equal[likely][:, _BAND_REGISTERS].all(axis=2).argmax(axis=1)
-        found += [(max(ids[i], o), min(ids[i], o)) for o in ids[others[likely[first == band]]]]
+    components = rows.groupBy(group, "component").agg(F.sum(weight).alias("weight"))
+    groups = components.groupBy(group).agg(
+        F.max_by("component", F.struct("weight", "component")).alias("largest"), F.count(F.lit(1)).alias("parts"),
+        F.ceil(F.sum("weight") / most).alias("all_blocks"),
+        F.ceil((F.sum("weight") - F.max("weight")) / most).alias("outside_blocks")).where("parts > 1").drop("parts")
+    placed = rows.join(groups, group)
+
+    def dealt(table: DataFrame, outside: bool) -> DataFrame:
+        own, other = ("outside_blocks", "all_blocks") if outside else ("all_blocks", "outside_blocks")
+        block = F.pmod(F.xxhash64("doc_id"), F.greatest(own, F.lit(1)))
+        others = F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.col(other) - 1, F.lit(0))))
+        met = table.withColumns({"own": block, "outside": F.lit(outside)}).withColumn("met", others)
+        meeting = ("own", "met") if outside else ("met", "own")
+        return met.select(*rows.columns, "outside", F.struct(group, *[F.col(c).alias(n) for c, n in zip(meeting, "xy")]).alias("meeting"))
+
+    return dealt(placed.where("component <> largest"), True).unionByName(dealt(placed, False))
+
+
+def _joining_pairs(rows: pa.Table, similar: Callable[[int, np.ndarray], np.ndarray]) -> pa.Table:
+    """Pairs that join components, as few as it takes, for the rows of one meeting.
+
+    ``similar(i, others)`` tells which of ``others`` are similar to row ``i``; all are places in the
+    table. A pair is only asked for while its two components are apart.
+    """
+    ids, label = rows.column("doc_id").to_numpy(), rows.column("component").to_numpy().copy()
+    outside = rows.column("outside").to_numpy(zero_copy_only=False)
+    everyone, found = np.flatnonzero(~outside), []
+    for i in np.flatnonzero(outside):
+        others = everyone[label[everyone] != label[i]]
+        linked = others[similar(i, others)]
+        _, first = np.unique(label[linked], return_index=True)
+        for j in linked[first]:
+            found.append((max(ids[i], ids[j]), min(ids[i], ids[j])))
+            label[label == label[j]] = label[i]
     a, b = zip(*found) if found else ((), ())
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
-def _remaining_pairs(buckets: DataFrame, labels: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Likely pairs that share a bucket and are not connected yet, all of them.
+def _likely_pairs(rows: pa.Table) -> pa.Table:
+    """Joining pairs by their registers."""
+    registers = np.frombuffer(b"".join(rows.column("registers").to_pylist()), "<u2").reshape(-1, REGISTERS)
+    return _joining_pairs(rows, lambda i, others: (registers[others] == registers[i]).mean(axis=1) >= PERCENT / 100 - MARGIN)
+
+
+def _true_pairs(rows: pa.Table) -> pa.Table:
+    """Joining pairs by their full sets. An index from members to sets counts what each two share."""
+    sets = [s for _, held in chunks(rows.column("text").to_pylist()) for s in shingle_sets(held, SHINGLE)]
+    sizes = np.array([len(s) for s in sets])
+    members, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+    order = np.argsort(members, kind="stable")
+    members, owners = members[order], owners[order]
+
+    def similar(i: int, others: np.ndarray) -> np.ndarray:
+        first, last = np.searchsorted(members, sets[i], "left"), np.searchsorted(members, sets[i], "right")
+        counts = last - first
+        places = np.arange(counts.sum()) + np.repeat(first - np.cumsum(counts) + counts, counts)
+        shared = np.bincount(owners[places], minlength=len(sets))[others]
+        return 100 * shared >= PERCENT * (sizes[i] + sizes[others] - shared)
+
+    return _joining_pairs(rows, similar)
+
+
+def _remaining_links(buckets: DataFrame, links: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs that join all components that ``links`` leave apart although they hold similar sets.
 
-    Buckets with several components are cut into blocks, and every two blocks meet in one
-    group, so a group is never larger than two blocks.
+    Likely pairs first gather the components into clusters: within a bucket, a pair counts only if
+    it joins two components, so their number grows with the documents and not with their pairs.
+    Whatever is similar and shares a bucket is then in one cluster, whose full sets are compared.
     """
-    rows = buckets.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-        "component", F.coalesce("component", "doc_id"))
-    mixed = rows.groupBy("bucket").agg(
-        F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks"),
-        (F.min("component") < F.max("component")).alias("mixed")).where("mixed").select("bucket", "blocks")
-    placed = (rows.join(mixed, "bucket").join(sketches.select("doc_id", "registers"), "doc_id")
-              .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
-    return (placed.groupBy("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-            .applyInArrow(_open_pairs, "a long, b long"))
+    labels = materialize(connected_components(links)).withColumnRenamed("node", "doc_id")
+    component = F.coalesce("component", "doc_id").alias("component")
+    rows = buckets.join(labels, "doc_id", "left").select("bucket", "doc_id", component)
+    opposed = _opposed(rows, "bucket", F.lit(1), BLOCK_ROWS).join(sketches.select("doc_id", "registers"), "doc_id")
+    likely = opposed.groupBy("meeting").applyInArrow(_likely_pairs, "a long, b long")
+    clusters = materialize(connected_components(links.unionByName(likely))).select(
+        F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
+    members = clusters.join(labels, "doc_id", "left").join(sketches.select("doc_id", "n_shingles"), "doc_id").select(
+        "cluster", "doc_id", component, "n_shingles")
+    compared = _opposed(members, "cluster", F.col("n_shingles"), BLOCK_SHINGLES).join(texts, "doc_id")
+    return materialize(compared.groupBy("meeting").applyInArrow(_true_pairs, "a long, b long"))
 
 
 def _components(buckets: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
     """Labels (node, component) that links between members of shared buckets lead to.
 
     First each member is compared with the smallest one of its bucket, which connects groups of
-    near-copies without pairing them all. Then every pair that shares a bucket and is still
-    apart is judged, so no link is lost.
+    near-copies without pairing them all. Then components that are still apart are compared, so no
+    link is lost.
     """
     first = buckets.groupBy("bucket").agg(F.min("doc_id").alias("b"))
     stars = buckets.join(first, "bucket").select(F.col("doc_id").alias("a"), "b").where("a <> b")
     links = _links(stars.distinct(), sketches, texts)
-    rest = materialize(_remaining_pairs(buckets, materialize(connected_components(links)), sketches).distinct())
-    return connected_components(links.unionByName(_links(rest, sketches, texts)))
+    return connected_components(links.unionByName(_remaining_links(buckets, links, sketches, texts)))
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:

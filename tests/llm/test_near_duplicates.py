@@ -50,6 +50,7 @@ def test_odd_texts(spark):
 
 def test_large_bucket_is_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(nd, "BLOCK_ROWS", 7)
+    monkeypatch.setattr(nd, "BLOCK_SHINGLES", 900)
     rng = random.Random(2)
     base = [f"w{i}" for i in range(120)]
     check(spark, {i: edited(rng, base, rng.randrange(0, 9)) for i in range(60)})
