@@ -11,16 +11,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from libris.llm.byte_network import PIECE, Parameters, label_pieces, train
 from libris.llm.text_hashing import chunks
 
 #: Label of texts without letters.
 UNDETERMINED = "und"
-#: Labelled documents per language, and characters of each, that training reads at most.
-SAMPLE_DOCUMENTS = 500
-SAMPLE_CHARACTERS = 512
+#: Labelled documents per language that training reads at most, each as a whole.
+SAMPLE_DOCUMENTS = 300
 
 
 @dataclass(frozen=True)
@@ -48,28 +47,34 @@ def _pieces(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 def train_language_model(labelled: DataFrame) -> LanguageModel:
     """Learn from doc_id, text and lang; rows without a letter or a language teach nothing.
 
-    At most ``SAMPLE_DOCUMENTS`` documents per language are read, chosen by a hash of their id,
-    each from a place in its text that the hash also chooses. Without any, every text is
+    At most ``SAMPLE_DOCUMENTS`` whole documents per language are read, chosen by a hash of their id.
+    Of documents that share an id and a language, one is read. Without any, every text is
     undetermined.
     """
-    draw = F.xxhash64(F.lit("language sample"), "doc_id")
-    latest = F.greatest(F.length("text") - SAMPLE_CHARACTERS, F.lit(0))
-    sample = (labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-              .select("lang", draw.alias("draw"), F.substring(
-                  "text", (F.pmod(draw, latest + 1) + 1).cast("int"), F.lit(SAMPLE_CHARACTERS)).alias("text"))
-              .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
-              .where(F.col("rank") <= SAMPLE_DOCUMENTS).orderBy("lang", "rank").select("lang", "text").collect())
+    known = labelled.where(F.col("lang").isNotNull() & has_letter("text")).select(
+        "lang", F.xxhash64(F.lit("language sample"), "doc_id").alias("draw"), "text")
+    chosen = (known.select("lang", "draw")
+              .withColumn("rank", F.dense_rank().over(Window.partitionBy("lang").orderBy("draw")))
+              .where(F.col("rank") <= SAMPLE_DOCUMENTS).select("lang", "draw").distinct())
+    sample = (known.join(F.broadcast(chosen), ["lang", "draw"]).groupBy("lang", "draw").agg(F.min("text").alias("text"))
+              .orderBy("lang", "draw").select("lang", "text").collect())
     languages = sorted({row.lang for row in sample})
     if not languages:
         return LanguageModel([], {})
-    pieces, counts = _pieces([row.text.encode("utf-8", "replace") or b" " for row in sample])
+    pieces, counts = _pieces([row.text.encode("utf-8", "replace") for row in sample])
     labels = np.repeat([languages.index(row.lang) for row in sample], counts)
     return LanguageModel(languages, train(pieces, labels, len(languages)))
 
 
-def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
+def has_letter(text: str) -> Column:
+    return F.col(text).rlike(r"\p{L}")
+
+
+def predict_languages(documents: DataFrame, model: LanguageModel, lang: str = "lang_pred", score: str = "score") -> DataFrame:
     """Add lang_pred and score (0 to 1) to documents, whose other columns are kept as they are.
 
+    ``lang`` and ``score`` may name the new columns otherwise; older ones of these names go.
+
     Only the text is looked at, all of it. A null text or one without a letter is
     ``UNDETERMINED`` with score 0.
     """
@@ -87,18 +92,22 @@ def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
                     for i, label in zip(known, best):
                         names[i] = model.languages[label]
                 yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(names), pa.array(scores)],
-                                                 names=[*rows.schema.names, "lang_pred", "score"])
+                                                 names=[*rows.schema.names, lang, score])
 
-    kept = documents.drop("lang_pred", "score")
+    kept = documents.drop(lang, score)
     schema = ", ".join(f"`{name}` {kind}" for name, kind in kept.dtypes)
-    return kept.mapInArrow(predicted, f"{schema}, lang_pred string, score double")
+    return kept.mapInArrow(predicted, f"{schema}, `{lang}` string, `{score}` double")
 
 
 def identified_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents, with all their columns, that have a language.
+    """The documents that have a language, with all their columns as they are.
 
-    Only texts without letters go. A low score marks a short text or a mix of languages, which is
-    no reason to drop it.
+    Where ``lang`` is null, the predicted language takes its place; without anything to learn from it
+    stays null. Only texts without letters go. A low score marks a short text or a mix of
+    languages, which is no reason to drop it.
     """
-    found = predict_languages(documents, model).where(F.col("lang_pred") != UNDETERMINED)
-    return found.select(*documents.columns)
+    lettered = documents.where(has_letter("text"))
+    if not model.languages:
+        return lettered
+    found = predict_languages(lettered, model, "__lang", "__score")
+    return found.withColumn("lang", F.coalesce("lang", "__lang")).select(*documents.columns)

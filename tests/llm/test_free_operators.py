@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from libris.llm import byte_network, capture_history, chat_examples, language_id, web_archive
 
@@ -39,6 +40,19 @@ def test_without_labels_every_text_is_undetermined(spark):
     assert [tuple(r) for r in language_id.predict_languages(text, model).collect()] == [(1, "word", "und", 0.0)]
 
 
+def test_missing_languages_are_filled_in_and_other_columns_stay(spark):
+    rng = random.Random(3)
+    rows = [(i, invented(rng, lang, 40), lang, "mine", i) for i, lang in enumerate(list(SYLLABLES) * 30)]
+    rows += [(200, invented(rng, "zc", 40), None, "mine", 5), (201, "1 2", "xa", "mine", 5), (202, None, None, "mine", 5)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, lang_pred string, score int")
+    kept = language_id.identified_documents(documents, language_id.train_language_model(documents))
+    assert kept.columns == documents.columns
+    assert sorted(map(tuple, kept.collect())) == rows[:90] + [(*rows[90][:2], "zc", "mine", 5)]
+    unlabelled = documents.withColumn("lang", F.lit(None).cast("string"))
+    kept = language_id.identified_documents(unlabelled, language_id.train_language_model(unlabelled))
+    assert {(r.doc_id, r.lang) for r in kept.collect()} == {(i, None) for i in [*range(90), 200]}
+
+
 def test_gradients_match_finite_differences():
     rng = np.random.default_rng(2)
     p = {k: v.astype(np.float64) for k, v in byte_network.new_parameters(3, 1).items()}
