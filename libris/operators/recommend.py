@@ -36,14 +36,17 @@ def _matrix_users(matrix: DataFrame, users: DataFrame | None) -> DataFrame:
 
 
 def user_neighbors(matrix: DataFrame, n_neighbors: int = DEFAULT_NEIGHBORS,
-                   users: DataFrame | None = None) -> DataFrame:
+                   users: DataFrame | None = None, similarities: DataFrame | None = None) -> DataFrame:
     """The ``n_neighbors`` most similar other readers of each reader.
 
+    ``similarities`` may hold the matrix's stored :func:`user_similarity`.
+
     Returns ``(user_id, rank, neighbor_id, similarity)``; readers with zero
     similarity fill short lists in ascending id order.
     """
     targets = _matrix_users(matrix, users)
-    sims = user_similarity(matrix, targets if users is not None else None)
+    sims = (user_similarity(matrix, targets if users is not None else None) if similarities is None
+            else similarities.join(targets, "user_id", "left_semi"))
     others = sims.where(F.col("user_id") != F.col("other_id"))
     universe = positions(matrix.select("user_id"), "user_id")
     excluded = targets.select("user_id", F.col("user_id").alias("neighbor_id"))
@@ -103,16 +106,18 @@ def recommend_for_user(matrix: DataFrame, books_clean: DataFrame, user_id: int,
 
 
 def similar_items(matrix: DataFrame, books_clean: DataFrame, seeds: DataFrame | None = None,
-                  top_n: int = DEFAULT_TOP_N) -> DataFrame:
+                  top_n: int = DEFAULT_TOP_N, similarities: DataFrame | None = None) -> DataFrame:
     """Books most similar to each seed ISBN (exact text), the seed itself excluded.
 
     ``seeds`` is a table with an ``isbn`` column; ``None`` means every
     matrix book. Seeds that are not matrix books give no rows.
+    ``similarities`` may hold the matrix's stored :func:`item_similarity`.
     """
     present = matrix.select("isbn").distinct()
     targets = present if seeds is None else \
         seeds.select("isbn").distinct().join(present, "isbn", "left_semi")
-    sims = item_similarity(matrix, None if seeds is None else targets)
+    sims = (item_similarity(matrix, None if seeds is None else targets) if similarities is None
+            else similarities.join(targets, "isbn", "left_semi"))
     others = sims.where(F.col("isbn") != F.col("other_isbn"))
     universe = positions(matrix.select("isbn"), "isbn")
     excluded = targets.select("isbn", F.col("isbn").alias("other_isbn"))

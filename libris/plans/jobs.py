@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from libris.operators import book_numbers, cleaning, comparison, evaluation, matrix as mx, profiling, recommend as rec
 from libris.operators import approx, approximate_neighbors, segmentation as seg, similarity as sim
 from libris.plans import report, serving
-from libris.session import materialize, scratch_path
+from libris.session import materialize, results_path, scratch_path
 from libris.sources import dataset, legacy, tables
 from libris.streaming import ingest, requests
 
@@ -311,7 +311,7 @@ def cluster_users(spark: SparkSession, base: str) -> DataFrame:
     """Segmentation summary; the reader-to-cluster table is written to a run folder."""
     run = report.Run(spark, base)
     _, clusters, _, _ = run.segments()
-    clusters.write.mode("overwrite").parquet(scratch_path(spark, "user_clusters"))
+    clusters.write.parquet(scratch_path(spark, "user_clusters"))
     return run.cluster_summary()
 
 
@@ -322,16 +322,16 @@ def kpi_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def library_batch_run(spark: SparkSession, base: str) -> DataFrame:
-    return report.batch_run(spark, base, scratch_path(spark, "batch-run"))
+    return report.batch_run(spark, base, results_path(spark, "batch-run"))
 
 
 def library_notebook_report(spark: SparkSession, base: str) -> DataFrame:
-    return report.notebook_report(spark, base, scratch_path(spark, "report"))
+    return report.notebook_report(spark, base, results_path(spark, "report"))
 
 
 def publish_results_csv(spark: SparkSession, base: str) -> DataFrame:
     named = report.notebook_tables(report.Run(spark, base))
-    return report.publish_results_csv(named, scratch_path(spark, "published"))
+    return report.publish_results_csv(named, results_path(spark, "published"))
 
 
 # --- sources ---------------------------------------------------------------
@@ -352,7 +352,7 @@ def legacy_strict_load(spark: SparkSession, base: str) -> DataFrame:
     out = scratch_path(spark, "legacy")
     ratings, malformed = legacy.legacy_strict_load(tables.export_lines(spark, base),
                                                    out + "/users", out + "/books")
-    malformed.write.mode("overwrite").parquet(out + "/malformed")
+    malformed.write.parquet(out + "/malformed")
     return ratings
 
 

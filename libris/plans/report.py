@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from libris.operators import cleaning, evaluation, matrix as mx, profiling, recommend as rec
 from libris.operators import segmentation as seg
+from libris.plans.results import complete_run, new_run
 from libris.session import materialize
 from libris.sources import tables
 from libris.sources.csv_files import write_csv
@@ -100,7 +101,7 @@ def kpi_report(run: Run) -> DataFrame:
 
 
 def _write(df: DataFrame, path: str) -> int:
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path).count()
 
 
@@ -114,17 +115,19 @@ def batch_run(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
     Writes ``recommendations`` (only when the matrix has a reader),
     ``evaluation_rmse`` and ``user_clusters`` under ``out_dir`` and returns
     ``(table_name, rows)`` per table written. The segmentation summary with
-    the silhouette score is written beside them, under ``silhouette``.
+    the silhouette score is written beside them, under ``silhouette``. The
+    tables replace those of earlier runs; see :mod:`libris.plans.results`.
     """
-    run = Run(spark, base)
+    run, out = Run(spark, base), new_run(spark, out_dir)
     run.raw["users"].agg(F.count(F.lit(1))).first()
     counts = []
     if run.seed_user() is not None:
-        counts.append(("recommendations", _write(run.recommendations(), os.path.join(out_dir, "recommendations"))))
-    counts.append(("evaluation_rmse", _write(run.rmse(), os.path.join(out_dir, "evaluation_rmse"))))
+        counts.append(("recommendations", _write(run.recommendations(), os.path.join(out, "recommendations"))))
+    counts.append(("evaluation_rmse", _write(run.rmse(), os.path.join(out, "evaluation_rmse"))))
     _, clusters, _, _ = run.segments()
-    counts.append(("user_clusters", _write(clusters, os.path.join(out_dir, "user_clusters"))))
-    _write(run.cluster_summary(), os.path.join(out_dir, "silhouette"))
+    counts.append(("user_clusters", _write(clusters, os.path.join(out, "user_clusters"))))
+    _write(run.cluster_summary(), os.path.join(out, "silhouette"))
+    complete_run(spark, out)
     return _report(spark, counts)
 
 
@@ -148,27 +151,34 @@ def notebook_report(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
 
     Each table is written as Parquet under ``out_dir``; the recommendation
     example is written only when it has rows. Returns ``(table_name, rows)``.
+    The tables replace those of earlier runs; see :mod:`libris.plans.results`.
     """
-    run = Run(spark, base)
+    run, out = Run(spark, base), new_run(spark, out_dir)
     counts = []
     for name, df in notebook_tables(run).items():
         if name == "recommendations_example" and df.isEmpty():
             continue
-        counts.append((name, _write(df, os.path.join(out_dir, name))))
+        counts.append((name, _write(df, os.path.join(out, name))))
+    complete_run(spark, out)
     return _report(spark, counts)
 
 
 def publish_results_csv(named: dict[str, DataFrame], out_dir: str) -> DataFrame:
-    """Write each table to ``out_dir/<name>`` as CSV; skip an empty recommendations table."""
+    """Write each table as CSV under ``out_dir``; skip an empty recommendations table.
+
+    Returns ``(table_name, rows, written)``. The tables replace those of earlier runs; see
+    :mod:`libris.plans.results`.
+    """
     spark = next(iter(named.values())).sparkSession
-    rows = []
+    out, rows = new_run(spark, out_dir), []
     for name, df in named.items():
         flat = df.select(*[F.to_json(F.col(c)).alias(c) if df.schema[c].dataType.typeName() in
                            ("array", "struct", "map") else F.col(c) for c in df.columns])
-        if name.startswith("recommendations") and df.isEmpty():
-            rows.append((name, 0, False))
-            continue
-        write_csv(flat, os.path.join(out_dir, name))
-        rows.append((name, spark.read.option("header", True).option("multiLine", True)
-                                 .csv(os.path.join(out_dir, name)).count(), True))
+        stored = materialize(flat)
+        count = stored.count()
+        skipped = name.startswith("recommendations") and not count
+        if not skipped:
+            write_csv(stored, os.path.join(out, name))
+        rows.append((name, count, not skipped))
+    complete_run(spark, out)
     return spark.createDataFrame(rows, "table_name string, rows bigint, written boolean")

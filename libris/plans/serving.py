@@ -24,7 +24,7 @@ def _max(df: DataFrame, col: str, default: int) -> int:
     return int(value) if value is not None else default
 
 
-def answer_user_requests(matrix: DataFrame, requests: DataFrame) -> DataFrame:
+def answer_user_requests(matrix: DataFrame, requests: DataFrame, similarities: DataFrame | None = None) -> DataFrame:
     """``(request_id, rank, isbn, score)`` for kind 'user' requests."""
     reqs = (requests.where((F.col("kind") == "user") & F.col("user_id").isNotNull())
                     .select("request_id", "user_id",
@@ -33,7 +33,7 @@ def answer_user_requests(matrix: DataFrame, requests: DataFrame) -> DataFrame:
     reqs = materialize(reqs.join(matrix.select("user_id").distinct(), "user_id", "left_semi"))
     targets = reqs.select("user_id").distinct()
     max_nn, max_tn = _max(reqs, "nn", DEFAULT_NEIGHBORS), _max(reqs, "tn", DEFAULT_TOP_N)
-    ranked = user_neighbors(matrix, max_nn, targets)
+    ranked = user_neighbors(matrix, max_nn, targets, similarities)
     combos = reqs.select("user_id", "nn").distinct()
     combo = F.concat_ws(":", F.col("user_id").cast("string"), F.col("nn").cast("string"))
     nb = (combos.join(ranked, "user_id").where(F.col("rank") <= F.col("nn"))
@@ -58,20 +58,22 @@ def answer_user_requests(matrix: DataFrame, requests: DataFrame) -> DataFrame:
                  .select("request_id", F.col("rank").cast("int"), "isbn", "score"))
 
 
-def _answer_seeded(matrix: DataFrame, books_clean: DataFrame, seeded: DataFrame) -> DataFrame:
+def _answer_seeded(matrix: DataFrame, books_clean: DataFrame, seeded: DataFrame,
+                   similarities: DataFrame | None = None) -> DataFrame:
     """``seeded`` holds ``(request_id, seed_isbn, tn)``; answers from the item similarity."""
     max_tn = _max(seeded, "tn", DEFAULT_TOP_N)
     seeds = seeded.select(F.col("seed_isbn").alias("isbn")).distinct()
-    lists = similar_items(matrix, books_clean, seeds, max_tn)
+    lists = similar_items(matrix, books_clean, seeds, max_tn, similarities)
     return (seeded.join(lists, "seed_isbn").where(F.col("rank") <= F.col("tn"))
                   .select("request_id", "rank", "isbn", F.col("similarity").alias("score")))
 
 
-def answer_isbn_requests(matrix: DataFrame, books_clean: DataFrame, requests: DataFrame) -> DataFrame:
+def answer_isbn_requests(matrix: DataFrame, books_clean: DataFrame, requests: DataFrame,
+                         similarities: DataFrame | None = None) -> DataFrame:
     seeded = (requests.where((F.col("kind") == "isbn") & F.col("seed_isbn").isNotNull())
                       .select("request_id", "seed_isbn",
                               F.coalesce("top_n", F.lit(DEFAULT_TOP_N)).alias("tn")))
-    return _answer_seeded(matrix, books_clean, materialize(seeded))
+    return _answer_seeded(matrix, books_clean, materialize(seeded), similarities)
 
 
 def valid_pattern(col: F.Column) -> F.Column:
@@ -97,18 +99,24 @@ def first_title_matches(matrix: DataFrame, books_clean: DataFrame, keywords: Dat
     return hits.groupBy("keyword").agg(F.min_by("isbn", "line_no").alias("seed_isbn"))
 
 
-def answer_title_requests(matrix: DataFrame, books_clean: DataFrame, requests: DataFrame) -> DataFrame:
+def answer_title_requests(matrix: DataFrame, books_clean: DataFrame, requests: DataFrame,
+                          similarities: DataFrame | None = None) -> DataFrame:
     reqs = materialize(requests.where((F.col("kind") == "title") & F.col("title_keyword").isNotNull())
                                .select("request_id", F.col("title_keyword").alias("keyword"),
                                        F.coalesce("top_n", F.lit(DEFAULT_TOP_N)).alias("tn")))
     firsts = materialize(first_title_matches(matrix, books_clean, reqs))
     seeded = reqs.join(firsts, "keyword").select("request_id", "seed_isbn", "tn")
-    return _answer_seeded(matrix, books_clean, seeded)
+    return _answer_seeded(matrix, books_clean, seeded, similarities)
 
 
-def serve_requests(matrix: DataFrame, books_clean: DataFrame, requests: DataFrame) -> DataFrame:
-    """Answers to every request: one row per (request_id, rank)."""
-    answers = (answer_user_requests(matrix, requests)
-               .unionByName(answer_isbn_requests(matrix, books_clean, requests))
-               .unionByName(answer_title_requests(matrix, books_clean, requests)))
+def serve_requests(matrix: DataFrame, books_clean: DataFrame, requests: DataFrame,
+                   similar_readers: DataFrame | None = None, similar_books: DataFrame | None = None) -> DataFrame:
+    """Answers to every request: one row per (request_id, rank).
+
+    Similarities are computed for the readers and books asked for, unless those of the whole
+    matrix are given.
+    """
+    answers = (answer_user_requests(matrix, requests, similar_readers)
+               .unionByName(answer_isbn_requests(matrix, books_clean, requests, similar_books))
+               .unionByName(answer_title_requests(matrix, books_clean, requests, similar_books)))
     return attach_metadata(answers, books_clean).select(*ANSWER_COLUMNS)

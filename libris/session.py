@@ -67,6 +67,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def results_path(spark: SparkSession, name: str) -> str:
+    """The folder under the checkpoint root where all runs of a job leave their results."""
+    return os.path.join(checkpoint_root(spark), "results", name)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet to the shared scratch folder and continue from the stored copy.
 

@@ -14,28 +14,36 @@ from libris.sources.text_lines import decoded_lines, joined_records, numbered_li
 _NO_VALUE = "\u0000"
 
 
+def _read_records(spark: SparkSession, path: str) -> DataFrame:
+    return joined_records(decoded_lines(numbered_lines(spark, path)))
+
+
+def _fields(schema: T.StructType, sep: str = ",") -> Column:
+    """The fields of a record, as a struct with the names _0, _1 and so on."""
+    options = {"sep": sep, "quote": '"', "escape": '"', "multiLine": "true", "nullValue": _NO_VALUE, "maxCharsPerColumn": "-1"}
+    return F.from_csv("text", ", ".join(f"_{i} {f.dataType.simpleString()}" for i, f in enumerate(schema)), options)
+
+
 def read_csv_smart(spark: SparkSession, path: str, sep: str = ",", position: str | None = None) -> DataFrame:
     """Read a CSV file, or a folder of them, with a header and every column as text.
 
     A file is UTF-8, or Latin-1 as a whole when any line is not valid UTF-8. Quotes are doubled
     inside quoted fields, which may hold line breaks; large files are still read in parallel. An
     empty field is null and a quoted empty one is empty text. Missing last fields are null, and
-    fields beyond the header are dropped. Columns take their names from the first header.
-    ``position`` names a further column for the place of each row, ascending in file order.
+    fields beyond the header are dropped. Empty lines are left out. Columns take their names from
+    the first header. ``position`` names a further column for the place of each row, ascending in
+    file order.
     """
-    records = joined_records(decoded_lines(numbered_lines(spark, path)))
-    options = {"sep": sep, "quote": '"', "escape": '"', "multiLine": "true", "nullValue": _NO_VALUE, "maxCharsPerColumn": "-1"}
-    headers = records.where("line_no = 1")
-    first = headers.orderBy("position").select(F.regexp_replace("text", "^\ufeff", "")).first()
+    records = _read_records(spark, path)
+    first = records.where("line_no = 1").orderBy("position").select(F.regexp_replace("text", "^\ufeff", "")).first()
     if first is None:
         raise ValueError(f"{path} has no header")
     names = next(csv.reader([first[0]], delimiter=sep))
-    schema = T.StructType([T.StructField(f"_{i}", T.StringType()) for i in range(len(names))])
-    fields = F.from_csv("text", schema.simpleString()[len("struct<"):-1].replace(":", " "), options)
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in names])
     columns = [F.col(f"fields._{i}").alias(name) for i, name in enumerate(names)]
     if position:
         columns.append(F.col("position").alias(position))
-    return records.where("line_no > 1 and text <> ''").withColumn("fields", fields).select(*columns)
+    return records.where("line_no > 1 and text <> ''").withColumn("fields", _fields(schema, sep)).select(*columns)
 
 
 def _field(name: str) -> Column:
@@ -45,7 +53,7 @@ def _field(name: str) -> Column:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write comma-separated UTF-8 with a header in every file, replacing earlier output.
+    """Write comma-separated UTF-8 with a header in every file, to a new folder.
 
     Fields with a comma, quote, line break or outer white space are quoted, inner quotes
     doubled. Null is an empty field and empty text a quoted one, so both can be read back.
@@ -60,10 +68,13 @@ def write_csv(df: DataFrame, path: str) -> None:
             yield pa.RecordBatch.from_arrays(batch.columns, names=["value"])
 
     lines = df.select(F.concat_ws(",", *map(_field, df.columns)).alias("value"))
-    lines.mapInArrow(with_header, "value string").write.mode("overwrite").text(path)
+    lines.mapInArrow(with_header, "value string").write.text(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read back a folder written by :func:`write_csv` with the table's schema."""
-    return (spark.read.schema(schema).option("header", True).option("quote", '"').option("escape", '"')
-                 .option("multiLine", True).option("lineSep", "\n").option("nullValue", _NO_VALUE).csv(path))
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read back a folder written by :func:`write_csv` with the table's schema.
+
+    An empty line is a row too: that of a table whose only column is null.
+    """
+    records = _read_records(spark, path).where("line_no > 1").withColumn("fields", _fields(schema))
+    return records.select(*[F.col(f"fields._{i}").alias(f.name) for i, f in enumerate(schema)])

@@ -148,12 +148,11 @@ def strict_books(parsed: DataFrame) -> DataFrame:
 def legacy_strict_load(lines: DataFrame, users_path: str, books_path: str) -> tuple[DataFrame, DataFrame]:
     """Decode, parse and strictly load legacy exports; fail on any fractional number.
 
-    Writes the users and books tables (Parquet, replacing earlier output) and
-    returns ``(ratings, malformed)``: the surviving rating records and the
+    Writes the users and books tables as Parquet to new folders and returns ``(ratings, malformed)``: the surviving rating records and the
     skipped lines with their file and line number.
     """
     parsed = materialize(parse_legacy_lines(decode_legacy_files(lines)))
     require_whole_numbers(parsed)
-    strict_users(parsed).write.mode("overwrite").parquet(users_path)
-    strict_books(parsed).write.mode("overwrite").parquet(books_path)
+    strict_users(parsed).write.parquet(users_path)
+    strict_books(parsed).write.parquet(books_path)
     return strict_ratings(parsed), malformed_lines(parsed)

@@ -1,7 +1,7 @@
 """Answer recommendation requests arriving as a stream, against a fixed matrix.
 
-The matrix and catalogue are built once when the stream starts. Each
-micro-batch of requests is answered in bulk and written to
+The matrix, the catalogue and the similarities of all its readers and books
+are built once when the stream starts. Each micro-batch of requests is answered in bulk and written to
 ``results/batch=<id>`` (replaced on a replay), so after a stop and restart
 every request is answered exactly once.
 """
@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from libris.operators.similarity import item_similarity, user_similarity
 from libris.plans.serving import ANSWER_COLUMNS, serve_requests
+from libris.session import materialize
 from libris.sources.tables import SCHEMAS
 from libris.streaming.ingest import parquet_stream, run_stream
 
@@ -21,9 +23,10 @@ def answer_request_stream(spark: SparkSession, source: str, matrix: DataFrame, b
                           results: str, checkpoint: str, files_per_batch: int | None = None,
                           stop_after_batches: int | None = None) -> DataFrame:
     stream = parquet_stream(spark, source, REQUEST_SCHEMA, files_per_batch)
+    similar_readers, similar_books = materialize(user_similarity(matrix)), materialize(item_similarity(matrix))
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        (serve_requests(matrix, books_clean, batch)
+        (serve_requests(matrix, books_clean, batch, similar_readers, similar_books)
          .write.mode("overwrite").parquet(f"{results}/batch={batch_id}"))
 
     run_stream(stream.writeStream.foreachBatch(answer), checkpoint, stop_after_batches)
