@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, functions as F
 from libris.operators.padding import positions, top_n_padded
 from libris.operators.recommend import (DEFAULT_NEIGHBORS, DEFAULT_TOP_N, SCORE_EPSILON,
                                         attach_metadata, similar_items, user_neighbors)
+from libris.operators.title_index import matching_titles
 from libris.session import materialize
 
 ANSWER_COLUMNS = ["request_id", "rank", "isbn", "score", "book_title", "book_author"]
@@ -76,26 +77,13 @@ def answer_isbn_requests(matrix: DataFrame, books_clean: DataFrame, requests: Da
     return _answer_seeded(matrix, books_clean, materialize(seeded), similarities)
 
 
-def valid_pattern(col: F.Column) -> F.Column:
-    """True when the text compiles as a Java regular expression."""
-    return F.call_function("try_reflect", F.lit("java.util.regex.Pattern"), F.lit("compile"),
-                           col).isNotNull()
-
-
 def first_title_matches(matrix: DataFrame, books_clean: DataFrame, keywords: DataFrame) -> DataFrame:
     """``(keyword, seed_isbn)``: the first matrix book in file order whose title matches.
 
-    Keywords are case-insensitive Unicode patterns, used untrimmed; invalid
-    ones match nothing. Distinct keywords are matched against the matrix
-    books' titles, a table bounded by the book cap, which is broadcast.
+    Keywords are case-insensitive Unicode patterns, used untrimmed; invalid ones match nothing.
     """
-    kws = keywords.select("keyword").distinct().where(
-        F.col("keyword").isNotNull() & valid_pattern(F.col("keyword")))
-    titles = (books_clean.join(matrix.select("isbn").distinct(), "isbn", "left_semi")
-                         .where(F.col("book_title").isNotNull())
-                         .select("isbn", "book_title", "line_no"))
-    hits = kws.join(F.broadcast(titles),
-                    F.regexp_like(F.col("book_title"), F.concat(F.lit("(?iu)"), F.col("keyword"))))
+    titles = books_clean.join(matrix.select("isbn").distinct(), "isbn", "left_semi")
+    hits = matching_titles(titles, keywords.select("keyword").distinct())
     return hits.groupBy("keyword").agg(F.min_by("isbn", "line_no").alias("seed_isbn"))
 
 
