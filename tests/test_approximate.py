@@ -2,9 +2,12 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from libris.operators import approx, approximate_neighbors, cleaning, matrix as mx, recommend as rec
+from libris.functions.ranking import top_per_group
+from libris.operators import approx, approximate_neighbors, cleaning, matrix as mx, similarity
+from libris.session import materialize
 from libris.sources import tables
 
 
@@ -29,13 +32,13 @@ def test_top_items_error_bounds(spark, root):
     assert all(exact[k] >= tenth - 0.002 * n for k in est)
 
 
-def test_approximate_neighbours_recall(spark, root):
+@pytest.mark.parametrize("entity, feature, n", [("user_id", "isbn", 20), ("isbn", "user_id", 10)])
+def test_approximate_neighbours_recall(spark, root, entity, feature, n):
     explicit = cleaning.clean_ratings(tables.ratings(spark, os.path.join(root, "sf0.01")))
-    m = mx.rating_matrix(explicit, max_users=None, max_books=None).cache()
-    exact = rec.user_neighbors(m, 20).where("similarity > 0")
-    found = approximate_neighbors.approximate_user_neighbors(m, 20)
-    recall = exact.join(found, ["user_id", "neighbor_id"], "left_semi").count() / exact.count()
-    assert recall >= 0.5
-    sims = found.join(exact.select("user_id", "neighbor_id", F.col("similarity").alias("s")),
-                      ["user_id", "neighbor_id"])
-    assert sims.where(F.abs(F.col("similarity") - F.col("s")) > 1e-9).count() == 0
+    m = materialize(mx.rating_matrix(explicit, max_users=None, max_books=None))
+    others = similarity.cosine_pairs(m, entity, feature, "other").where(F.col(entity) != F.col("other"))
+    exact = materialize(top_per_group(others, entity, "similarity", "other", n))
+    found = approximate_neighbors.approximate_neighbors(m, entity, feature, n, "other")
+    both = exact.join(found.withColumnRenamed("similarity", "s"), [entity, "other"]).agg(
+        F.count(F.lit(1)).alias("found"), F.max(F.abs(F.col("similarity") - F.col("s"))).alias("off")).first()
+    assert both.found >= 0.9 * exact.count() and both.off < 1e-9
