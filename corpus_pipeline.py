@@ -13,7 +13,7 @@ from libris.session import materialize, scratch_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told; learn from those that name theirs."""
+    """Fill in missing languages, learned from documents that name theirs; drop texts without letters."""
     return language_id.identified_documents(docs, language_id.train_language_model(docs))
 
 
