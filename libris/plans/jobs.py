@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from libris.operators import book_numbers, cleaning, comparison, evaluation, matrix as mx, profiling, recommend as rec
 from libris.operators import approx, approximate_neighbors, segmentation as seg, similarity as sim
-from libris.plans import report, serving
+from libris.operators import everyone, merged_catalogue, rating_model
+from libris.plans import report, results, serving
 from libris.session import materialize, results_path, scratch_path
 from libris.sources import dataset, legacy, tables
 from libris.streaming import ingest, requests
@@ -238,6 +239,10 @@ def precision_at_k(spark: SparkSession, base: str) -> DataFrame:
                                      tables.read_table(spark, base, "relevant_sets"))
 
 
+def predict_ratings(spark: SparkSession, base: str) -> DataFrame:
+    return rating_model.predict_ratings(train_test_split(spark, base))
+
+
 def recommender_comparison(spark: SparkSession, base: str) -> DataFrame:
     return comparison.recommender_comparison(train_test_split(spark, base))
 
@@ -248,6 +253,21 @@ def link_ratings_to_catalogue(spark: SparkSession, base: str) -> DataFrame:
     return book_numbers.link_ratings_to_catalogue(explicit_ratings(spark, base), catalogue(spark, base))
 
 
+def merge_catalogues(spark: SparkSession, base: str) -> DataFrame:
+    """One record per book; malformed export lines are written beside earlier runs' under ``merged-catalogue``."""
+    parsed = materialize(parse_legacy_lines(spark, base))
+    run = results.new_run(spark, results_path(spark, "merged-catalogue"))
+    legacy.malformed_lines(parsed).write.parquet(run + "/malformed")
+    results.complete_run(spark, run)
+    return merged_catalogue.merge_catalogues(tables.books(spark, base), merged_catalogue.export_book_records(parsed))
+
+
+def recommend_for_every_reader(spark: SparkSession, base: str) -> DataFrame:
+    explicit, books = stored_explicit_ratings(spark, base), materialize(catalogue(spark, base))
+    m = materialize(mx.rating_matrix(explicit, max_users=None, max_books=None))
+    return everyone.recommend_for_every_reader(tables.users(spark, base), explicit, books, rec.recommend_for_users(m, books))
+
+
 def item_based_recommendations(spark: SparkSession, base: str) -> DataFrame:
     m = default_matrix(spark, base, max_users=None, max_books=None)
     return comparison.item_based_recommendations(m, catalogue(spark, base))
@@ -302,6 +322,17 @@ def approx_silhouette_sampled(spark: SparkSession, base: str) -> DataFrame:
                       F.avg("silhouette").alias("silhouette_estimate"))
 
 
+def segment_profiles(spark: SparkSession, base: str) -> DataFrame:
+    """Profiles of all active readers' segments; the segment of each is written under ``segments``."""
+    explicit = stored_explicit_ratings(spark, base)
+    m = materialize(mx.rating_matrix(explicit, max_users=None, max_books=None))
+    clusters = seg.kmeans_segments(materialize(seg.svd_features(seg.truncated_svd(m))))
+    run = results.new_run(spark, results_path(spark, "segments"))
+    clusters.write.parquet(run + "/readers")
+    results.complete_run(spark, run)
+    return everyone.segment_profiles(spark.read.parquet(run + "/readers"), explicit, tables.users(spark, base))
+
+
 def cluster_top_items(spark: SparkSession, base: str) -> DataFrame:
     clusters = kmeans_segments(spark, base)
     return seg.cluster_top_items(clusters, top_activity_cap(spark, base), catalogue(spark, base))
