@@ -36,8 +36,8 @@ def merge_catalogues(books: DataFrame, exported: DataFrame) -> DataFrame:
     records needs no large task.
     """
     def records(table: DataFrame, source: int, file_name: Column) -> DataFrame:
-        return table.select(
-            book_number(_present(F.col("isbn"))).alias("book_number"), _present(F.col("book_title")).alias("book_title"),
+        return table.where(_present(F.col("isbn")).isNotNull()).select(
+            book_number(F.col("isbn")).alias("book_number"), _present(F.col("book_title")).alias("book_title"),
             _present(F.col("book_author")).alias("book_author"), parse_year().alias("year"),
             _present(F.col("publisher")).alias("publisher"),
             F.struct(F.lit(source).alias("source"), file_name.alias("file_name"), "line_no").alias("place"))

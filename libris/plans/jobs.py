@@ -259,7 +259,9 @@ def merge_catalogues(spark: SparkSession, base: str) -> DataFrame:
     run = results.new_run(spark, results_path(spark, "merged-catalogue"))
     legacy.malformed_lines(parsed).write.parquet(run + "/malformed")
     results.complete_run(spark, run)
-    return merged_catalogue.merge_catalogues(tables.books(spark, base), merged_catalogue.export_book_records(parsed))
+    # Stored, so that the many uses of a book number's digits do not split the line again each time.
+    exported = materialize(merged_catalogue.export_book_records(parsed))
+    return merged_catalogue.merge_catalogues(tables.books(spark, base), exported)
 
 
 def recommend_for_every_reader(spark: SparkSession, base: str) -> DataFrame:
