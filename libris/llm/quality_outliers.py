@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from libris.llm.columns import bind, positions
 from libris.session import materialize
@@ -29,8 +29,8 @@ FLOORS = (0.5, 0.12, 0.08, 0.10, 0.10)
 #: Share of a group that the estimates rest on.
 BULK = 0.75
 STEPS = 6
-#: Smaller groups are judged together, by estimates over all of them.
-MIN_GROUP = 50
+#: Every group's estimates are those of its own documents and of so many average ones of the whole.
+BORROWED = 50
 #: Normal quantile of the distance beyond which a document is rejected (one in a billion).
 CUT_QUANTILE = 6.0
 
@@ -127,40 +127,72 @@ def _distance() -> Column:
     return total
 
 
+def _share(members: Column) -> Column:
+    """How much a group's own estimates count beside those over all documents."""
+    return members / (members + F.lit(float(BORROWED)))
+
+
+def _overall(value: Column) -> Column:
+    """The value over all documents, from the row without a group. There is one row per group, so one task reads them."""
+    return F.max(F.when(F.col("group").isNull(), value)).over(Window.partitionBy())
+
+
+def _drawn(column: str) -> Column:
+    """A group's value, drawn towards the one over all documents."""
+    own, share = F.coalesce(column, _overall(F.col(column))), _share(F.col("members"))
+    return share * own + (1 - share) * _overall(F.col(column))
+
+
+def _drawn_estimates(moments: DataFrame) -> DataFrame:
+    """Whitening from each group's mean and covariance, as if ``BORROWED`` documents of the whole were in the group."""
+    share = _share(F.col("members"))
+    means = {f"m_{i}": _drawn(f"m_{i}") for i in range(len(FEATURES))}
+    apart = [F.coalesce(f"m_{i}", _overall(F.col(f"m_{i}"))) - _overall(F.col(f"m_{i}")) for i in range(len(FEATURES))]
+    covariances = {f"c_{i}_{j}": _drawn(f"c_{i}_{j}") + share * (1 - share) * apart[i] * apart[j] for i, j in _PAIRS}
+    return _whitening(moments.withColumns(means | covariances).where(F.col("group").isNotNull()))
+
+
 def _first_estimates(features: DataFrame) -> DataFrame:
     """Medians and the spread around them, statistic by statistic."""
     dims = range(len(FEATURES))
     x = [F.get("x", F.lit(i)) for i in dims]
-    medians = features.groupBy("group").agg(*[F.percentile_approx(x[i], 0.5).alias(f"m_{i}") for i in dims])
-    spread = (features.join(medians, "group").groupBy("group", *medians.columns[1:])
-              .agg(*[F.percentile_approx(F.abs(x[i] - F.col(f"m_{i}")), 0.5).alias(f"s_{i}") for i in dims]))
+    members = F.count(F.lit(1)).alias("members")
+    medians = materialize(features.rollup("group").agg(members, *[F.percentile_approx(x[i], 0.5).alias(f"m_{i}") for i in dims]))
+    around = features.join(medians.drop("members"), "group").select(
+        "group", *[F.abs(x[i] - F.col(f"m_{i}")).alias(f"a_{i}") for i in dims])
+    spread = around.rollup("group").agg(*[F.percentile_approx(f"a_{i}", 0.5).alias(f"s_{i}") for i in dims])
     normal = 1.4826  # a normal deviation over its median absolute deviation
     covariances = [(F.pow(F.col(f"s_{i}") * normal, 2) if i == j else F.lit(0.0)).alias(f"c_{i}_{j}") for i, j in _PAIRS]
-    return _whitening(spread.select("group", *medians.columns[1:], *covariances))
+    both = medians.join(spread.withColumnRenamed("group", "same"), F.col("group").eqNullSafe(F.col("same")))
+    return _drawn_estimates(both.select(*medians.columns, *covariances))
 
 
 def robust_distances(features: DataFrame) -> DataFrame:
     """Add ``distance``, comparable with chi-square values, to rows of ``group`` and ``x``.
 
     Every concentration step reads the small table of statistics twice: for the distance that
-    encloses the bulk of each group, and for mean and covariance inside it.
+    encloses the bulk of each group, and for mean and covariance inside it. All estimates of a
+    group are drawn towards those over all documents, the more the smaller the group is.
     """
     estimates = materialize(_first_estimates(features))
     dims = range(len(FEATURES))
+    members = F.count(F.lit(1)).alias("members")
     for _ in range(STEPS):
         distances = features.join(estimates, "group").select("group", "x", _distance().alias("d"))
-        limits = distances.groupBy("group").agg(F.percentile_approx("d", BULK).alias("limit"))
-        bulk = distances.join(limits, "group").where(F.col("d") <= F.col("limit"))
-        x = [F.get("x", F.lit(i)) for i in dims]
-        moments = bulk.groupBy("group").agg(
-            *[F.avg(x[i]).alias(f"m_{i}") for i in dims],
-            *[F.covar_pop(x[i], x[j]).alias(f"c_{i}_{j}") for i, j in _PAIRS])
-        estimates = materialize(_whitening(moments))
+        limits = distances.rollup("group").agg(members, F.percentile_approx("d", BULK).alias("limit")).select(
+            "group", _drawn("limit").alias("limit"))
+        inside = F.col("d") <= F.col("limit")
+        x = [F.when(inside, F.get("x", F.lit(i))) for i in dims]
+        moments = distances.join(limits, "group").select("group", *[x[i].alias(f"x_{i}") for i in dims]).rollup("group").agg(
+            F.count("x_0").alias("members"), *[F.avg(f"x_{i}").alias(f"m_{i}") for i in dims],
+            *[F.covar_pop(f"x_{i}", f"x_{j}").alias(f"c_{i}_{j}") for i, j in _PAIRS])
+        estimates = materialize(_drawn_estimates(moments))
     measured = features.join(estimates, "group").withColumn("d", _distance())
-    middle = measured.groupBy("group").agg(F.percentile_approx("d", 0.5).alias("middle"))
     # Scatter of the bulk alone is too small; its median distance shows by how much.
-    scale = F.least(F.lit(1.0), _chi_square(0.0) / F.greatest("middle", F.lit(1e-9)))
-    return measured.join(middle, "group").withColumn("distance", F.col("d") * scale).select(
+    middle = F.greatest(F.percentile_approx("d", 0.5), F.lit(1e-9))
+    scales = measured.rollup("group").agg(members, F.least(F.lit(1.0), _chi_square(0.0) / middle).alias("scale")).select(
+        "group", _drawn("scale").alias("scale"))
+    return measured.join(scales, "group").withColumn("distance", F.col("d") * F.col("scale")).select(
         *features.columns, "distance")
 
 
@@ -170,17 +202,13 @@ def judge_quality(documents: DataFrame) -> DataFrame:
     Reads doc_id, text, lang and source; other columns are ignored. Returns one row per document
     with the counts of ``text_statistics``, base_failed (under 20 words, or over 30% of the words
     in recurring phrases), distance (null when base_failed) and kept. A null language or source
-    is a value of its own. Groups of fewer than ``MIN_GROUP`` documents are judged together.
+    is a value of its own. Small groups are judged mostly by what is usual in the whole.
     """
     stats = materialize(text_statistics(documents))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     judged = stats.withColumn("base_failed", failed)
     passed = judged.where(~F.col("base_failed"))
-    named = F.to_json(F.struct("lang", "source"))
-    groups = passed.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("members")).select(
-        named.alias("name"), F.when(F.col("members") >= MIN_GROUP, named).otherwise("").alias("group"))
-    features = materialize(_features(passed.withColumn("name", named)).select("doc_id", "name", "x")
-                           .join(groups, "name").select("doc_id", "group", "x"))
+    features = materialize(_features(passed.withColumn("group", F.to_json(F.struct("lang", "source")))).select("doc_id", "group", "x"))
     distances = robust_distances(features).select("doc_id", "distance")
     kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= _chi_square(CUT_QUANTILE))
     return judged.join(distances, "doc_id", "left").withColumn("kept", kept).drop("lang", "source")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from libris.session import materialize
 
 MAX_COPIES = 3
-NEWTON_STEPS = 40
+NEWTON_STEPS = 100
 #: Relative error of a source's tokens at which the steps end.
 TOLERANCE = 1e-6
 #: Documents ranked by one task when equal sizes share out their copies.
@@ -92,8 +92,8 @@ def _tilts(sizes: DataFrame, targets: DataFrame) -> DataFrame:
             "key", "target", "low", "high", done.alias("done"),
             F.when(done, F.col("tilt")).when(inside, F.col("newton")).otherwise(middle).alias("tilt")))
         if state.where(~F.col("done")).isEmpty():
-            break
-    return state.select("key", "tilt")
+            return state.select("key", "tilt")
+    raise RuntimeError(f"a source is still off its target after {NEWTON_STEPS} steps")
 
 
 def mixture(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
