@@ -4,8 +4,9 @@ A line is the set of its words. Two lines are similar when they share at least `
 their united words. Words are ordered from rare to frequent; similar lines then must share one
 of their first few words (the prefix), so only lines that do are paired, and only if their
 lengths and the places of that word still allow enough common words. A 64-bit signature then
-bounds how many words two lines can share, which rules out nearly all chance pairs. Each
-remaining pair is verified on its words. No similar pair is missed.
+bounds how many words two lines can share, which rules out nearly all chance pairs. Lines that
+are left are compared word for word. No similar pair is missed, and none is ever listed: tasks
+return the number of links of every line, so what is shuffled grows with the lines.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from libris.llm.text_hashing import CHUNK_BYTES, chunks, run_hashes, word_hashes, word_sets
+from libris.llm.columns import broadcast_if_small
+from libris.llm.text_hashing import chunks, mix, run_hashes, word_hashes, word_sets
 from libris.session import materialize
 
 PERCENT = 85
@@ -27,6 +29,13 @@ PERCENT = 85
 REPORTED_WORDS = 1 << 17
 RANKED_WORDS = 1 << 20
 
+#: What identifies a meeting: a prefix word, and the two blocks of its lines that are compared.
+MEETING = ("word", "x", "y")
+#: Words in a block of lines, and what a line counts besides its words.
+BLOCK_WEIGHT, LINE_WEIGHT = 1 << 18, 100
+#: Words, or pairs of lines, that a task compares in one step.
+COMPARED_AT_ONCE = 1 << 22
+
 
 def _frequent_words(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the most frequent words, sorted, and their rank (0 is the least frequent)."""
@@ -82,7 +91,7 @@ def _line_table(documents: DataFrame) -> DataFrame:
                 owner, rarity = np.repeat(np.arange(len(sizes)), sizes), _rarity(words, *table.value)
                 prefix = sizes - (sizes * PERCENT + 99) // 100 + 1  # all but the fewest words that must be shared
                 taken = np.arange(len(words)) - bounds[owner] < prefix[owner]
-                by_rarity = words[np.lexsort((rarity, owner))][taken] & np.uint64(0x7FFFFFFF)
+                by_rarity = words[np.lexsort((rarity, owner))][taken]
                 flips = np.uint64(1) << (words >> np.uint64(58))
                 signature = np.bitwise_xor.reduceat(flips, bounds[filled]) if len(filled) else flips
                 keys = [hashlib.blake2b(words[a:b].tobytes(), digest_size=16).digest()
@@ -92,55 +101,153 @@ def _line_table(documents: DataFrame) -> DataFrame:
                     pa.array(line_no[filled].astype(np.int32)), pa.array(sizes[filled].astype(np.int32)),
                     pa.array(keys, pa.binary()), pa.array(signature.view(np.int64)),
                     pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(prefix[filled])]).astype(np.int32),
-                                             by_rarity.astype(np.int32))],
+                                             by_rarity.view(np.int64))],
                     names=["doc_id", "line_no", "words", "line_key", "signature", "prefix"])
 
     return documents.select("doc_id", "text").mapInArrow(
-        lines, "doc_id long, line_no int, words int, line_key binary, signature long, prefix array<int>")
-
-
-def _candidates(classes: DataFrame) -> DataFrame:
-    """Pairs of lines that share a prefix word and may share enough words in all."""
-    marked = classes.select("line", "words", "signature", F.posexplode("prefix").alias("place", "word"))
-    a, b = (marked.select("word", *[F.col(c).alias(f"{c}_{side}") for c in ("line", "words", "signature", "place")])
-            for side in "ab")
-    total = F.col("words_a") + F.col("words_b")
-    # The first word that both have in common has only the words from there on to share. Bits that
-    # differ between the signatures come from words that only one of the lines has.
-    by_place = F.least(F.col("words_a") - F.col("place_a"), F.col("words_b") - F.col("place_b"))
-    by_signature = (total - F.bit_count(F.col("signature_a").bitwiseXOR(F.col("signature_b")))) / 2
-    shared = F.least(by_place, by_signature, "words_a", "words_b")
-    return (a.join(b, "word").where((F.col("line_a") < F.col("line_b")) & ((100 + PERCENT) * shared >= PERCENT * total))
-            .select("line_a", "line_b").distinct())
-
-
-def _shared_words(a: list[str], b: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Common and united words of pairs of lines; a line in several pairs is hashed once."""
-    place = {line: i for i, line in enumerate(dict.fromkeys(a + b))}
-    words, bounds = word_sets([line.encode("utf-8", "surrogatepass") for line in place])
-    sides = np.array([[place[line] for line in side] for side in (a, b)]).reshape(-1)
-    sizes = np.diff(bounds)[sides]
-    pair = np.repeat(np.tile(np.arange(len(a)), 2), sizes)
-    at = np.arange(sizes.sum()) + np.repeat(bounds[sides] - np.cumsum(sizes) + sizes, sizes)
-    order = np.lexsort((words[at], pair))
-    found, pair = words[at][order], pair[order]
-    twice = pair[1:][(found[1:] == found[:-1]) & (pair[1:] == pair[:-1])]
-    shared = np.bincount(twice, minlength=len(a))
-    return shared, sizes[:len(a)] + sizes[len(a):] - shared
-
-
-def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lines, "doc_id long, line_no int, words int, line_key binary, signature long, prefix array<long>")
+
+
+def _dealt(classes: DataFrame) -> DataFrame:
+    """One row for every prefix word of a line and every meeting in which the line is compared there.
+
+    The lines of a crowded word are cut into blocks, and each two blocks meet once. In a meeting,
+    a line is compared with those whose block ``own`` it came to see (``other``).
+    """
+    marked = classes.select("line.*", "words", "signature", F.posexplode("prefix").alias("place", "word"))
+    crowded = marked.groupBy("word").agg(F.ceil(F.sum(F.col("words") + LINE_WEIGHT) / BLOCK_WEIGHT).cast("int").alias("blocks"))
+    placed = marked.join(broadcast_if_small(crowded.where("blocks > 1")), "word", "left")
+    last = F.coalesce("blocks", F.lit(1)) - 1
+    met = placed.withColumn("own", F.pmod(F.xxhash64("doc_id", "line_no"), last + 1).cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), last)))
+    return met.withColumns({"x": F.least("own", "other"), "y": F.greatest("own", "other")}).drop("blocks")
+
+
+def _side_by_side(rows: DataFrame) -> DataFrame:
+    """The rows with those of each meeting next to each other in one partition."""
+    return rows.repartition(*MEETING).sortWithinPartitions(*MEETING)
+
+
+class _Meetings:
+    """Rows of whole meetings, and all pairs of rows that are to be compared."""
+
+    def __init__(self, rows: pa.Table):
+        self.rows = rows
+        self.starts = _meeting_starts(rows)
+        sizes = np.diff(np.append(self.starts, rows.num_rows))
+        self.number = np.repeat(np.arange(len(sizes)), sizes)
+        self.first, self.partners = self.starts[self.number], sizes[self.number]
+
+    def column(self, name: str) -> np.ndarray:
+        return self.rows.column(name).to_numpy()
+
+    def runs(self, cost: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Ranges of rows whose pairs fit into memory, given what a pair of each row costs."""
+        total, begin = np.cumsum(self.partners * cost), 0
+        while begin < len(total):
+            spent = total[begin - 1] if begin else 0
+            end = max(int(np.searchsorted(total, spent + COMPARED_AT_ONCE, "right")), begin + 1)
+            yield begin, end
+            begin = end
+
+    def pairs(self, begin: int, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each row of the range beside every row of its meeting, and whether the two are to be compared."""
+        a = np.repeat(np.arange(begin, end), self.partners[begin:end])
+        b = _counted_up(self.first[begin:end], self.partners[begin:end])
+        own, other = self.column("own"), self.column("other")
+        return a, b, (own[a] == other[b]) & (a != b)
+
+
+def _counted_up(first: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """``first[i], first[i] + 1, ...`` with ``counts[i]`` numbers for every ``i``."""
+    return np.arange(counts.sum()) + np.repeat(first - np.cumsum(counts) + counts, counts)
+
+
+def _meeting_starts(rows: pa.Table) -> np.ndarray:
+    new = np.ones(rows.num_rows, bool)
+    new[1:] = np.any([np.diff(rows.column(c).to_numpy()) != 0 for c in MEETING], axis=0)
+    return np.flatnonzero(new)
+
+
+def _whole_meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The sorted rows, cut between meetings instead of within them."""
+    held = None
     for batch in batches:
-        a, b = (batch.column(c).to_pylist() for c in ("text_a", "text_b"))
-        similar, first, held = [], 0, 0
-        for i in range(len(a)):
-            held += len(a[i]) + len(b[i])
-            if held >= CHUNK_BYTES or i + 1 == len(a):
-                shared, united = _shared_words(a[first:i + 1], b[first:i + 1])
-                similar.append(100 * shared >= PERCENT * united)
-                first, held = i + 1, 0
-        if similar:
-            yield batch.select(["line_a", "line_b"]).filter(pa.array(np.concatenate(similar)))
+        if batch.num_rows:
+            rows = pa.Table.from_batches([batch])
+            rows = rows if held is None else pa.concat_tables([held, rows]).combine_chunks()
+            cut = int(_meeting_starts(rows)[-1])
+            if cut:
+                yield rows.slice(0, cut)
+            held = rows.slice(cut)
+    if held is not None:
+        yield held
+
+
+def _promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows that may be similar to another one of their meeting."""
+    for rows in _whole_meetings(batches):
+        met = _Meetings(rows)
+        met = _Meetings(rows.filter(pa.array(met.partners > 1)))
+        words, place, signature = (met.column(c) for c in ("words", "place", "signature"))
+        chosen = np.zeros(met.rows.num_rows, bool)
+        for begin, end in met.runs(np.ones(len(chosen), np.int64)):
+            a, b, compared = met.pairs(begin, end)
+            a, b = a[compared], b[compared]
+            total = words[a] + words[b]
+            # The first word that both have in common has only the words from there on to share. Bits that
+            # differ between the signatures come from words that only one of the lines has.
+            by_place = np.minimum(words[a] - place[a], words[b] - place[b])
+            by_signature = (total - np.bitwise_count(signature.view(np.uint64)[a] ^ signature.view(np.uint64)[b])) // 2
+            chosen[a[(100 + PERCENT) * np.minimum(by_place, by_signature) >= PERCENT * total]] = True
+        yield from met.rows.filter(pa.array(chosen)).select([*MEETING, "own", "other", "doc_id", "line_no", "place"]).to_batches()
+
+
+class _CommonWords:
+    """Counts the words that rows of the same meeting have in common, by an index from words to rows."""
+
+    def __init__(self, met: _Meetings, words: np.ndarray, bounds: np.ndarray):
+        self.met, self.bounds = met, bounds
+        self.owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+        keys = mix(words ^ mix(met.number.astype(np.uint64))[self.owner])
+        order = np.argsort(keys, kind="stable")
+        self.holders, ordered = self.owner[order], keys[order]
+        self.at = np.searchsorted(ordered, keys, "left")
+        self.uses = np.searchsorted(ordered, keys, "right") - self.at
+
+    def counts(self, begin: int, end: int) -> np.ndarray:
+        """For the pairs of ``met.pairs(begin, end)``, in their order."""
+        partners = self.met.partners[begin:end]
+        offset = np.cumsum(partners) - partners - self.met.first[begin:end]
+        held = slice(self.bounds[begin], self.bounds[end])
+        holders = self.holders[_counted_up(self.at[held], self.uses[held])]
+        return np.bincount(np.repeat(offset[self.owner[held] - begin], self.uses[held]) + holders, minlength=partners.sum())
+
+
+def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per row the number of similar rows in its meeting, and whether one of them comes earlier.
+
+    Lines with several prefix words in common meet at each of them and are counted at the first.
+    """
+    for rows in _whole_meetings(batches):
+        met = _Meetings(rows)
+        texts = [text.encode("utf-8", "surrogatepass") for text in rows.column("text").to_pylist()]
+        words, bounds = word_sets(texts)
+        before = rows.column("before").combine_chunks()
+        skipped = np.append(0, np.cumsum(before.value_lengths().to_numpy()))
+        shared = _CommonWords(met, words, bounds)
+        sooner = _CommonWords(met, before.flatten().to_numpy().view(np.uint64), skipped)
+        sizes, doc_id, line_no = np.diff(bounds), met.column("doc_id"), met.column("line_no")
+        links, earlier = np.zeros(len(sizes), np.int64), np.zeros(len(sizes), bool)
+        for begin, end in met.runs(sizes):
+            a, b, compared = met.pairs(begin, end)
+            common = shared.counts(begin, end)
+            similar = compared & (100 * common >= PERCENT * (sizes[a] + sizes[b] - common)) & (sooner.counts(begin, end) == 0)
+            a, b = a[similar], b[similar]
+            links += np.bincount(a, minlength=len(links))
+            earlier[a[(doc_id[b] < doc_id[a]) | (doc_id[b] == doc_id[a]) & (line_no[b] < line_no[a])]] = True
+        yield from rows.select(["doc_id", "line_no"]).append_column("links", pa.array(links)).append_column(
+            "earlier", pa.array(earlier)).filter(pa.array(links > 0)).to_batches()
 
 
 def _line_id(doc_id: Column, line_no: Column) -> Column:
@@ -160,24 +267,23 @@ def similar_lines(documents: DataFrame) -> DataFrame:
     classes = materialize(lines.groupBy("line_key").agg(
         F.min(_line_id(F.col("doc_id"), F.col("line_no"))).alias("line"), F.first("words").alias("words"),
         F.first("signature").alias("signature"), F.first("prefix").alias("prefix")))
-    pairs = materialize(_candidates(classes))
-    wanted = pairs.select(F.col("line_a").alias("line")).union(pairs.select("line_b")).distinct()
-    texts = (documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
-             .select(_line_id(F.col("doc_id"), F.col("line_no")).alias("line"), "text"))
-    texts = materialize(texts.join(wanted, "line"))
-    links = materialize(
-        pairs.join(texts.select(F.col("line").alias("line_a"), F.col("text").alias("text_a")), "line_a")
-        .join(texts.select(F.col("line").alias("line_b"), F.col("text").alias("text_b")), "line_b")
-        .mapInArrow(_verified, "line_a struct<doc_id:long,line_no:int>, line_b struct<doc_id:long,line_no:int>"))
-    both = links.select(F.col("line_a").alias("line"), F.lit(0).alias("earlier")).union(
-        links.select("line_b", F.lit(1)))
-    counts = both.groupBy("line").agg(F.count(F.lit(1)).alias("n_links"), F.max("earlier").alias("earlier"))
+    promising = materialize(_side_by_side(_dealt(classes)).mapInArrow(
+        _promising, "word long, x int, y int, own int, other int, doc_id long, line_no int, place int"))
+    wanted = promising.select("doc_id", "line_no").distinct().join(
+        classes.select("line.*", "prefix"), ["doc_id", "line_no"])
+    texts = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
+    texts = materialize(texts.join(wanted, ["doc_id", "line_no"]))
+    met = promising.join(texts, ["doc_id", "line_no"]).withColumn("before", F.slice("prefix", F.lit(1), F.col("place")))
+    links = _side_by_side(met.drop("prefix", "place")).mapInArrow(
+        _linked, "doc_id long, line_no int, links long, earlier boolean")
+    counts = links.groupBy(_line_id(F.col("doc_id"), F.col("line_no")).alias("line")).agg(
+        F.sum("links").alias("n_links"), F.max("earlier").alias("earlier"))
     judged = classes.select("line_key", "line").join(counts, "line", "left")
     out = lines.select("doc_id", "line_no", "line_key").join(judged, "line_key")
     first = (F.col("line.doc_id") == F.col("doc_id")) & (F.col("line.line_no") == F.col("line_no"))
     return out.select("doc_id", "line_no", F.col("line.doc_id").alias("first_doc_id"),
                       F.col("line.line_no").alias("first_line_no"), F.coalesce("n_links", F.lit(0)).alias("n_links"),
-                      (first & (F.coalesce("earlier", F.lit(0)) == 0)).alias("kept"))
+                      (first & ~F.coalesce("earlier", F.lit(False))).alias("kept"))
 
 
 def without_repeated_lines(documents: DataFrame) -> DataFrame:

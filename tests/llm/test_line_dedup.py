@@ -42,6 +42,14 @@ def test_links_match_a_comparison_of_all_lines(spark, seed):
     assert found_lines(spark, texts) == expected_lines(texts)
 
 
+def test_a_crowded_word_is_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "BLOCK_WEIGHT", 1000)
+    rng = random.Random(3)
+    common = [f"w{i}" for i in range(12)]
+    texts = {doc: " ".join([*common, *rng.sample(["x", "y", "z", "u", "v"], rng.randrange(4))]) for doc in range(120)}
+    assert found_lines(spark, texts) == expected_lines(texts)
+
+
 def test_odd_texts_and_removed_lines(spark):
     words = " ".join(f"w{i}" for i in range(2000))
     texts = {1: None, 2: "", 3: "\n \n", 4: f"a b\n{words}\nB a", 5: f"{words} more\n\nnew line", 6: "b\ta"}
