@@ -41,15 +41,22 @@ def _frequent_words(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the most frequent words, sorted, and their rank (0 is the least frequent)."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        words, counts, waiting, size = np.zeros(0, np.uint64), np.zeros(0, np.int64), [], 0
+
+        def merged() -> tuple[np.ndarray, np.ndarray]:
+            found, place = np.unique(np.concatenate([words, *[w for w, _ in waiting]]), return_inverse=True)
+            return found, np.bincount(place, np.concatenate([counts, *[n for _, n in waiting]]), len(found)).astype(np.int64)
+
         for batch in batches:
             for _, part in chunks(batch.column("text").to_pylist()):
-                new, n = np.unique(run_hashes(word_hashes(part)[0], 1), return_counts=True)
-                words, place = np.unique(np.concatenate([words, new]), return_inverse=True)
-                counts = np.bincount(place, np.concatenate([counts, n]), len(words)).astype(np.int64)
+                waiting.append(np.unique(run_hashes(word_hashes(part)[0], 1), return_counts=True))
+                size += len(waiting[-1][0])
+                if size > 8 * REPORTED_WORDS:
+                    (words, counts), waiting, size = merged(), [], 0
                 if len(words) > 16 * REPORTED_WORDS:
                     top = np.sort(np.argpartition(counts, -8 * REPORTED_WORDS)[-8 * REPORTED_WORDS:])
                     words, counts = words[top], counts[top]
+        words, counts = merged()
         top = np.argsort(-counts, kind="stable")[:REPORTED_WORDS]
         yield pa.RecordBatch.from_arrays([pa.array(words[top].view(np.int64)), pa.array(counts[top])],
                                          names=["word", "uses"])
@@ -91,7 +98,7 @@ def _line_table(documents: DataFrame) -> DataFrame:
                 owner, rarity = np.repeat(np.arange(len(sizes)), sizes), _rarity(words, *table.value)
                 prefix = sizes - (sizes * PERCENT + 99) // 100 + 1  # all but the fewest words that must be shared
                 taken = np.arange(len(words)) - bounds[owner] < prefix[owner]
-                by_rarity = words[np.lexsort((rarity, owner))][taken]
+                by_rarity = words[np.argsort(owner * (2 * RANKED_WORDS) + rarity, kind="stable")][taken]
                 flips = np.uint64(1) << (words >> np.uint64(58))
                 signature = np.bitwise_xor.reduceat(flips, bounds[filled]) if len(filled) else flips
                 keys = [hashlib.blake2b(words[a:b].tobytes(), digest_size=16).digest()
@@ -212,8 +219,10 @@ class _CommonWords:
         keys = mix(words ^ mix(met.number.astype(np.uint64))[self.owner])
         order = np.argsort(keys, kind="stable")
         self.holders, ordered = self.owner[order], keys[order]
-        self.at = np.searchsorted(ordered, keys, "left")
-        self.uses = np.searchsorted(ordered, keys, "right") - self.at
+        starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[:len(ordered)])
+        uses = np.diff(np.append(starts, len(ordered)))
+        self.at, self.uses = np.empty(len(keys), np.int64), np.empty(len(keys), np.int64)
+        self.at[order], self.uses[order] = np.repeat(starts, uses), np.repeat(uses, uses)
 
     def counts(self, begin: int, end: int) -> np.ndarray:
         """For the pairs of ``met.pairs(begin, end)``, in their order."""
