@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from libris.llm.columns import bind, positions
 from libris.session import materialize
@@ -94,77 +94,79 @@ def _features(stats: DataFrame) -> DataFrame:
     return stats.withColumn("x", F.array(*columns))
 
 
-_PAIRS = [(i, j) for i in range(len(FEATURES)) for j in range(i + 1)]
+# The estimates below are written as SQL text: they hold hundreds of small terms, and a text is
+# handed to Spark at once.
 
+_DIMS = range(len(FEATURES))
+_PAIRS = [(i, j) for i in _DIMS for j in range(i + 1)]
+_MEANS, _COVARIANCES = [f"m_{i}" for i in _DIMS], [f"c_{i}_{j}" for i, j in _PAIRS]
 
-def _whitening(moments: DataFrame) -> DataFrame:
-    """From means ``m_i`` and covariances ``c_i_j`` to the matrix that makes distances Euclidean.
+#: How much a group's own estimates count beside those over all documents.
+_SHARE = f"(members / (members + {BORROWED}))"
 
-    That matrix is the inverse ``w_i_j`` of the covariance's Cholesky factor ``l_i_j``. Entries
-    are added one by one, because each is used by several later ones.
-    """
-    out = moments
-    for i, j in _PAIRS:
-        rest = F.col(f"c_{i}_{j}") + (F.lit(FLOORS[i] ** 2) if i == j else 0.0)
-        for k in range(j):
-            rest = rest - F.col(f"l_{i}_{k}") * F.col(f"l_{j}_{k}")
-        out = out.withColumn(f"l_{i}_{j}", F.sqrt(F.greatest(rest, F.lit(FLOORS[i] ** 2 / 100))) if i == j
-                             else rest / F.col(f"l_{j}_{j}"))
-    out = out.withColumns({f"w_{i}_{i}": 1 / F.col(f"l_{i}_{i}") for i in range(len(FEATURES))})
-    for i, j in _PAIRS:
-        if i != j:
-            total = sum((F.col(f"l_{i}_{k}") * F.col(f"w_{k}_{j}") for k in range(j, i)), F.lit(0.0))
-            out = out.withColumn(f"w_{i}_{j}", -total / F.col(f"l_{i}_{i}"))
-    return out.select("group", *[f"m_{i}" for i in range(len(FEATURES))], *[f"w_{i}_{j}" for i, j in _PAIRS])
 
+def _beside_overall(estimates: DataFrame, columns: list[str]) -> DataFrame:
+    """Every group's row with the values over all documents, which the row without a group holds, as ``all_*``.
 
-def _distance() -> Column:
-    """Squared Mahalanobis distance of ``x`` under the joined estimates."""
-    total = F.lit(0.0)
-    for i in range(len(FEATURES)):
-        row = sum((F.col(f"w_{i}_{j}") * (F.get("x", F.lit(j)) - F.col(f"m_{j}")) for j in range(i + 1)), F.lit(0.0))
-        total = total + row * row
-    return total
+    There is one row per group, so one task reads them.
+    """
+    overall = [f"max(if(`group` IS NULL, {c}, NULL)) OVER () AS all_{c}" for c in columns]
+    return estimates.selectExpr("*", *overall).where("`group` IS NOT NULL")
 
 
-def _share(members: Column) -> Column:
-    """How much a group's own estimates count beside those over all documents."""
-    return members / (members + F.lit(float(BORROWED)))
+def _drawn(column: str) -> str:
+    """A group's value, drawn towards the one over all documents."""
+    return f"{_SHARE} * coalesce({column}, all_{column}) + (1 - {_SHARE}) * all_{column}"
 
 
-def _overall(value: Column) -> Column:
-    """The value over all documents, from the row without a group. There is one row per group, so one task reads them."""
-    return F.max(F.when(F.col("group").isNull(), value)).over(Window.partitionBy())
+def _whitening() -> list[str]:
+    """From covariances ``c_i_j`` to the matrix that makes distances Euclidean.
 
+    That matrix is the inverse ``w_i_j`` of the covariance's Cholesky factor ``l_i_j``. Later
+    entries refer to earlier ones by name.
+    """
+    out = []
+    for i, j in _PAIRS:
+        rest = f"c_{i}_{j}" + "".join(f" - l_{i}_{k} * l_{j}_{k}" for k in range(j))
+        floor = FLOORS[i] ** 2
+        out.append(f"sqrt(greatest({rest} + {floor}D, {floor / 100}D)) AS l_{i}_{i}" if i == j
+                   else f"({rest}) / l_{j}_{j} AS l_{i}_{j}")
+    for i, j in sorted(_PAIRS, key=lambda pair: pair[0] - pair[1]):
+        total = " + ".join(f"l_{i}_{k} * w_{k}_{j}" for k in range(j, i))
+        out.append(f"-({total}) / l_{i}_{i} AS w_{i}_{j}" if total else f"1 / l_{i}_{i} AS w_{i}_{i}")
+    return out
 
-def _drawn(column: str) -> Column:
-    """A group's value, drawn towards the one over all documents."""
-    own, share = F.coalesce(column, _overall(F.col(column))), _share(F.col("members"))
-    return share * own + (1 - share) * _overall(F.col(column))
+
+def _distance() -> Column:
+    """Squared Mahalanobis distance of ``x`` under the joined estimates."""
+    rows = [" + ".join(f"w_{i}_{j} * (x[{j}] - m_{j})" for j in range(i + 1)) for i in _DIMS]
+    return F.expr(" + ".join(f"({row}) * ({row})" for row in rows))
 
 
 def _drawn_estimates(moments: DataFrame) -> DataFrame:
     """Whitening from each group's mean and covariance, as if ``BORROWED`` documents of the whole were in the group."""
-    share = _share(F.col("members"))
-    means = {f"m_{i}": _drawn(f"m_{i}") for i in range(len(FEATURES))}
-    apart = [F.coalesce(f"m_{i}", _overall(F.col(f"m_{i}"))) - _overall(F.col(f"m_{i}")) for i in range(len(FEATURES))]
-    covariances = {f"c_{i}_{j}": _drawn(f"c_{i}_{j}") + share * (1 - share) * apart[i] * apart[j] for i, j in _PAIRS}
-    return _whitening(moments.withColumns(means | covariances).where(F.col("group").isNotNull()))
+    apart = [f"(coalesce(m_{i}, all_m_{i}) - all_m_{i})" for i in _DIMS]
+    means = [f"{_drawn(m)} AS {m}" for m in _MEANS]
+    covariances = [f"{_drawn(f'c_{i}_{j}')} + {_SHARE} * (1 - {_SHARE}) * {apart[i]} * {apart[j]} AS c_{i}_{j}" for i, j in _PAIRS]
+    drawn = _beside_overall(moments, _MEANS + _COVARIANCES).selectExpr("`group`", *means, *covariances)
+    return drawn.selectExpr("`group`", *_MEANS, *_whitening()).select("group", *_MEANS, *[f"w_{i}_{j}" for i, j in _PAIRS])
+
+
+def _per_group(rows: DataFrame, *values: str) -> DataFrame:
+    """Aggregates of every group and, in a row without a group, of all documents."""
+    return rows.rollup("group").agg(*[F.expr(value) for value in values])
 
 
 def _first_estimates(features: DataFrame) -> DataFrame:
     """Medians and the spread around them, statistic by statistic."""
-    dims = range(len(FEATURES))
-    x = [F.get("x", F.lit(i)) for i in dims]
-    members = F.count(F.lit(1)).alias("members")
-    medians = materialize(features.rollup("group").agg(members, *[F.percentile_approx(x[i], 0.5).alias(f"m_{i}") for i in dims]))
-    around = features.join(medians.drop("members"), "group").select(
-        "group", *[F.abs(x[i] - F.col(f"m_{i}")).alias(f"a_{i}") for i in dims])
-    spread = around.rollup("group").agg(*[F.percentile_approx(f"a_{i}", 0.5).alias(f"s_{i}") for i in dims])
+    medians = materialize(_per_group(
+        features, "count(*) AS members", *[f"percentile_approx(x[{i}], 0.5) AS m_{i}" for i in _DIMS]))
+    around = features.join(medians.drop("members"), "group").selectExpr("`group`", *[f"abs(x[{i}] - m_{i}) AS a_{i}" for i in _DIMS])
+    spread = _per_group(around, *[f"percentile_approx(a_{i}, 0.5) AS s_{i}" for i in _DIMS])
     normal = 1.4826  # a normal deviation over its median absolute deviation
-    covariances = [(F.pow(F.col(f"s_{i}") * normal, 2) if i == j else F.lit(0.0)).alias(f"c_{i}_{j}") for i, j in _PAIRS]
+    covariances = [f"{f'pow(s_{i} * {normal}D, 2)' if i == j else '0D'} AS c_{i}_{j}" for i, j in _PAIRS]
     both = medians.join(spread.withColumnRenamed("group", "same"), F.col("group").eqNullSafe(F.col("same")))
-    return _drawn_estimates(both.select(*medians.columns, *covariances))
+    return _drawn_estimates(both.selectExpr("`group`", "members", *_MEANS, *covariances))
 
 
 def robust_distances(features: DataFrame) -> DataFrame:
@@ -175,25 +177,21 @@ def robust_distances(features: DataFrame) -> DataFrame:
     group are drawn towards those over all documents, the more the smaller the group is.
     """
     estimates = materialize(_first_estimates(features))
-    dims = range(len(FEATURES))
-    members = F.count(F.lit(1)).alias("members")
     for _ in range(STEPS):
         distances = features.join(estimates, "group").select("group", "x", _distance().alias("d"))
-        limits = distances.rollup("group").agg(members, F.percentile_approx("d", BULK).alias("limit")).select(
-            "group", _drawn("limit").alias("limit"))
-        inside = F.col("d") <= F.col("limit")
-        x = [F.when(inside, F.get("x", F.lit(i))) for i in dims]
-        moments = distances.join(limits, "group").select("group", *[x[i].alias(f"x_{i}") for i in dims]).rollup("group").agg(
-            F.count("x_0").alias("members"), *[F.avg(f"x_{i}").alias(f"m_{i}") for i in dims],
-            *[F.covar_pop(f"x_{i}", f"x_{j}").alias(f"c_{i}_{j}") for i, j in _PAIRS])
+        limits = _beside_overall(_per_group(distances, "count(*) AS members", f"percentile_approx(d, {BULK}) AS limit"), ["limit"])
+        # A group without any document inside keeps its row, and takes all its estimates from the whole.
+        inside = distances.join(limits.selectExpr("`group`", f"{_drawn('limit')} AS limit"), "group").selectExpr(
+            "`group`", *[f"if(d <= limit, x[{i}], NULL) AS x_{i}" for i in _DIMS])
+        moments = _per_group(inside, "count(x_0) AS members", *[f"avg(x_{i}) AS m_{i}" for i in _DIMS],
+                             *[f"covar_pop(x_{i}, x_{j}) AS c_{i}_{j}" for i, j in _PAIRS])
         estimates = materialize(_drawn_estimates(moments))
     measured = features.join(estimates, "group").withColumn("d", _distance())
     # Scatter of the bulk alone is too small; its median distance shows by how much.
-    middle = F.greatest(F.percentile_approx("d", 0.5), F.lit(1e-9))
-    scales = measured.rollup("group").agg(members, F.least(F.lit(1.0), _chi_square(0.0) / middle).alias("scale")).select(
-        "group", _drawn("scale").alias("scale"))
-    return measured.join(scales, "group").withColumn("distance", F.col("d") * F.col("scale")).select(
-        *features.columns, "distance")
+    scale = f"least(1D, {_chi_square(0.0)}D / greatest(percentile_approx(d, 0.5), 1e-9D)) AS scale"
+    scales = _beside_overall(_per_group(measured, "count(*) AS members", scale), ["scale"])
+    return measured.join(scales.selectExpr("`group`", f"{_drawn('scale')} AS scale"), "group").withColumn(
+        "distance", F.expr("d * scale")).select(*features.columns, "distance")
 
 
 def judge_quality(documents: DataFrame) -> DataFrame:
