@@ -6,8 +6,8 @@ any point followed by a restart neither loses nor repeats rows:
 
 * exact raw repeats are dropped across batches by streaming
   ``dropDuplicates`` on the four raw columns (state in the state store);
-* sinks are either the exactly-once Parquet file sink or a versioned store
-  updated idempotently per batch id (:mod:`libris.streaming.store`).
+* sinks are either the exactly-once Parquet file sink or a store that takes
+  each batch's changes under its batch id (:mod:`libris.streaming.store`).
 """
 
 from __future__ import annotations
@@ -71,13 +71,19 @@ def ingest_clean_ratings(spark: SparkSession, source: str, table: str, checkpoin
     return spark.read.schema(cleaned.schema).parquet(table).select(*RATING_COLUMNS)
 
 
-def _upsert_into(root: str, keys: list[str]):
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        previous = store.read_version(batch.sparkSession, root, before=batch_id)
-        merged = batch if previous is None else \
-            previous.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-        store.write_version(merged, root, batch_id)
-    return apply
+def _latest(*keys: str):
+    """Merge running counts: a key's count only grows, so its largest one is the latest."""
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.max("ratings").alias("ratings"),
+                                       F.max_by("rating_sum", "ratings").alias("rating_sum"))
+    return merge
+
+
+_latest_per_book, _latest_per_reader = _latest("isbn"), _latest("day", "user_id")
+
+
+def _write_to(root: str, merge):
+    return lambda batch, batch_id: store.write_batch(batch, root, batch_id, merge)
 
 
 def item_popularity_stream(spark: SparkSession, source: str, state_table: str, checkpoint: str,
@@ -86,17 +92,17 @@ def item_popularity_stream(spark: SparkSession, source: str, state_table: str, c
     """Per-book explicit rating counts and means, maintained from the raw stream.
 
     The streaming aggregation emits the changed books of each batch (update
-    mode); they are merged into the versioned ``state_table``.
+    mode), which are added to ``state_table``.
     """
     counts = (clean_ratings(rating_stream(spark, source, files_per_batch))
               .groupBy("isbn").agg(F.count(F.lit(1)).alias("ratings"), F.sum("rating").alias("rating_sum")))
-    run_stream(counts.writeStream.outputMode("update").foreachBatch(_upsert_into(state_table, ["isbn"])),
+    run_stream(counts.writeStream.outputMode("update").foreachBatch(_write_to(state_table, _latest_per_book)),
                checkpoint, stop_after_batches)
     return popularity_from_state(spark, state_table, books_clean)
 
 
 def popularity_from_state(spark: SparkSession, state_table: str, books_clean: DataFrame) -> DataFrame:
-    state = store.read_version(spark, state_table)
+    state = store.read_table(spark, state_table, _latest_per_book)
     if state is None:
         state = spark.createDataFrame([], "isbn string, ratings bigint, rating_sum double")
     pop = state.select("isbn", "ratings", (F.col("rating_sum") / F.col("ratings")).alias("mean_rating"))
@@ -122,12 +128,12 @@ def daily_counts_stream(spark: SparkSession, source: str, state_table: str, chec
                   .groupBy(utc_day("rated_at").alias("day"), "user_id")
                   .agg(F.count(F.lit(1)).alias("ratings"), F.sum("rating").alias("rating_sum")))
     run_stream(per_reader.writeStream.outputMode("update")
-               .foreachBatch(_upsert_into(state_table, ["day", "user_id"])), checkpoint, stop_after_batches)
+               .foreachBatch(_write_to(state_table, _latest_per_reader)), checkpoint, stop_after_batches)
     return daily_from_state(spark, state_table)
 
 
 def daily_from_state(spark: SparkSession, state_table: str) -> DataFrame:
-    state = store.read_version(spark, state_table)
+    state = store.read_table(spark, state_table, _latest_per_reader)
     if state is None:
         state = spark.createDataFrame([], "day date, user_id bigint, ratings bigint, rating_sum double")
     return (state.groupBy("day")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from libris.operators import cleaning, profiling
 from libris.sources import legacy, tables
-from libris.streaming import ingest, upserts
+from libris.streaming import ingest, store as stored, upserts
 from tests.helpers import assert_same
 
 
@@ -72,6 +72,20 @@ def test_rating_cell_upsert_is_idempotent(spark, root):
     assert_same([tuple(r) for r in once.collect()], [tuple(r) for r in expected.collect()])
 
 
+def test_batches_write_their_changes_and_fold_them_in_time(spark, monkeypatch):
+    monkeypatch.setattr(stored, "FOLDED", 3)
+    root = tempfile.mkdtemp(prefix="folded-")
+
+    def summed(rows):
+        return rows.groupBy("k").agg(F.sum("n").alias("n"))
+
+    for batch_id in [0, 1, 2, 2, 3, 4, 4, 5, 6]:  # some are replayed
+        stored.write_batch(spark.createDataFrame([(batch_id % 2, 10 ** batch_id)], "k long, n long"), root, batch_id, summed)
+    assert stored.versions(spark, root) == [2, 5]
+    assert {r.k: r.n for r in stored.read_table(spark, root, summed).collect()} == {0: 1010101, 1: 101010}
+    assert {r.k: r.n for r in stored.read_table(spark, root, summed, before=4).collect()} == {0: 101, 1: 1010}
+
+
 def test_catalogue_upsert_keeps_smallest_line(spark, root):
     raw = tables.books(spark, os.path.join(root, "odd"))
     store = tempfile.mkdtemp(prefix="catalogue-")
