@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from libris.operators import book_numbers, comparison, evaluation
+from libris.operators import book_numbers, comparison, evaluation, similarity
 
 BOOKS = "isbn string, book_title string, book_author string, line_no bigint"
 
@@ -79,3 +79,15 @@ def test_ratings_meet_the_first_catalogue_row_with_their_number(spark):
     books = spark.createDataFrame([("9780306406157", "B", None, 4), ("0-306-40615-2", "A", None, 2)], BOOKS)
     found = book_numbers.link_ratings_to_catalogue(explicit, books).orderBy("user_id").collect()
     assert [(r.book_number, r.catalogue_isbn) for r in found] == [("9780306406157", "0-306-40615-2"), ("ZZ", None)]
+
+
+def test_item_based_scores_make_no_row_for_each_product(spark, monkeypatch):
+    """Tasks return only the best candidates of a reader, although all books share a reader."""
+    monkeypatch.setattr(comparison, "BLOCKS", 1)
+    rows = [(0, b, 5.0) for b in range(40)] + [(u, b % 40, 8.0) for u in range(1, 60) for b in (u, u + 1, 3 * u)]
+    ratings = spark.createDataFrame(sorted(set(rows)), "user_id long, isbn long, rating double")
+    similar = similarity.item_similarity(ratings).where("isbn <> other_isbn")
+    found = comparison._item_based_scores(ratings, similar, 2).collect()
+    assert len(found) == 2 * 59 and {r.user_id for r in found} == set(range(1, 60))
+    assert all(0 < r.score <= 1 for r in found)
+    assert not {(r.user_id, r.isbn) for r in found} & {(u, b) for u, b, _ in rows}
