@@ -1,11 +1,14 @@
 """The search for nearest vectors against all pairs, on made-up ratings with one very popular book."""
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from libris.functions.ranking import top_per_group
 from libris.operators import approximate_neighbors, nearest, similarity
+from libris.plans import jobs
 from libris.session import materialize
 
 
@@ -39,8 +42,9 @@ def test_a_popular_book_makes_no_table_of_pairs(cells):
     assert found.count() <= 6 * 1200
 
 
-def test_cut_lists_still_find_most_neighbours(cells, monkeypatch):
-    monkeypatch.setattr(approximate_neighbors, "LISTED", 200)
+def test_cut_lists_still_find_most_neighbours(spark, root, monkeypatch):
+    monkeypatch.setattr(approximate_neighbors, "LISTED", 64)
+    cells = jobs.default_matrix(spark, os.path.join(root, "sf0.01"), max_users=None, max_books=None)
     found = approximate_neighbors.approximate_user_neighbors(cells, 6).withColumnRenamed("similarity", "s")
     exact = _all_pairs(cells, "user_id", "isbn", 6)
     both = exact.join(found.withColumnRenamed("neighbor_id", "other"), ["user_id", "other"]).agg(
