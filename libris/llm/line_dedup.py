@@ -34,7 +34,7 @@ MEETING = ("word", "x", "y")
 #: Words in a block of lines, and what a line counts besides its words.
 BLOCK_WEIGHT, LINE_WEIGHT = 1 << 18, 100
 #: Words, or pairs of lines, that a task compares in one step.
-COMPARED_AT_ONCE = 1 << 22
+COMPARED_AT_ONCE = 1 << 19
 
 
 def _frequent_words(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -72,8 +72,11 @@ def _rarity(words: np.ndarray, frequent: np.ndarray, rank: np.ndarray) -> np.nda
     """Rank of each word among the frequent ones, -1 for any other."""
     if not len(frequent):
         return np.full(len(words), -1)
-    place = np.minimum(np.searchsorted(frequent, words), len(frequent) - 1)
-    return np.where(frequent[place] == words, rank[place], -1)
+    order = np.argsort(words)  # a sorted search reads the table once, from front to back
+    ordered, found = words[order], np.empty(len(words), np.int64)
+    place = np.minimum(np.searchsorted(frequent, ordered), len(frequent) - 1)
+    found[order] = np.where(frequent[place] == ordered, rank[place], -1)
+    return found
 
 
 def _line_table(documents: DataFrame) -> DataFrame:
@@ -217,7 +220,7 @@ class _CommonWords:
         self.met, self.bounds = met, bounds
         self.owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
         keys = mix(words ^ mix(met.number.astype(np.uint64))[self.owner])
-        order = np.argsort(keys, kind="stable")
+        order = np.argsort(keys)
         self.holders, ordered = self.owner[order], keys[order]
         starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[:len(ordered)])
         uses = np.diff(np.append(starts, len(ordered)))
@@ -251,7 +254,10 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for begin, end in met.runs(sizes):
             a, b, compared = met.pairs(begin, end)
             common = shared.counts(begin, end)
-            similar = compared & (100 * common >= PERCENT * (sizes[a] + sizes[b] - common)) & (sooner.counts(begin, end) == 0)
+            similar = compared & (100 * common >= PERCENT * (sizes[a] + sizes[b] - common))
+            if not similar.any():
+                continue
+            similar &= sooner.counts(begin, end) == 0
             a, b = a[similar], b[similar]
             links += np.bincount(a, minlength=len(links))
             earlier[a[(doc_id[b] < doc_id[a]) | (doc_id[b] == doc_id[a]) & (line_no[b] < line_no[a])]] = True

@@ -104,8 +104,11 @@ def shingle_sets(texts: Sequence[bytes], length: int) -> list[np.ndarray]:
 def word_sets(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct words of each text as sorted hashes, and where each text's words begin."""
     hashes, bounds = word_hashes(texts)
-    hashes, owner = run_hashes(hashes, 1), np.repeat(np.arange(len(texts)), np.diff(bounds))
-    order = np.lexsort((hashes, owner))
+    # The fewer bytes a text's number has, the faster it is sorted.
+    numbers = np.arange(len(texts), dtype=np.min_scalar_type(len(texts)))
+    hashes, owner = run_hashes(hashes, 1), np.repeat(numbers, np.diff(bounds))
+    order = np.argsort(hashes)
+    order = order[np.argsort(owner[order], kind="stable")]
     hashes, owner = hashes[order], owner[order]
     new = np.ones(len(hashes), bool)
     new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])

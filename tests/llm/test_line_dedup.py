@@ -1,5 +1,8 @@
 import random
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from libris.llm import line_dedup
@@ -63,3 +66,18 @@ def test_odd_texts_and_removed_lines(spark):
 
 def test_empty_table(spark):
     assert line_dedup.similar_lines(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_crowded_words_are_compared_in_little_memory():
+    """Nine million pairs of lines meet at one word."""
+    lines = np.arange(3000)
+    same = {name: np.zeros(3000, np.int32) for name in ("x", "y", "own", "other", "place", "line_no")}
+    rows = pa.RecordBatch.from_pydict({"word": lines * 0, "doc_id": lines, "words": np.full(3000, 9, np.int32),
+                                       "signature": lines % 2 * -1, **same})
+    tracemalloc.start()
+    try:
+        found = sum(batch.num_rows for batch in line_dedup._promising(iter([rows])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == 3000 and peak < 100_000_000
