@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -24,6 +25,21 @@ def _fields(schema: T.StructType, sep: str = ",") -> Column:
     return F.from_csv("text", ", ".join(f"_{i} {f.dataType.simpleString()}" for i, f in enumerate(schema)), options)
 
 
+def _text_fields(records: DataFrame, schema: T.StructType, sep: str) -> DataFrame:
+    """``(position, ...)``: the fields of each record as text columns.
+
+    Starting the CSV parser costs far more than reading a short line. So it only gets the records
+    with a quote, a line break or a null character; all others are split at the separator.
+    """
+    read = records.withColumn("special", F.col("text").rlike(r'["\r\n\x00]')).select(
+        "position", F.when(F.col("special"), _fields(schema, sep)).alias("parsed"),
+        F.when(~F.col("special"), F.split("text", re.escape(sep), -1)).alias("parts"))
+    fields = [F.coalesce(f"parsed._{i}", F.nullif(F.get("parts", F.lit(i)), F.lit(""))).alias(f"_{i}")
+              for i in range(len(schema))]
+    # As rows of an array, so that later filters do not take each line apart once more.
+    return read.select("position", F.inline(F.array(F.struct(*fields))))
+
+
 def read_csv_smart(spark: SparkSession, path: str, sep: str = ",", position: str | None = None) -> DataFrame:
     """Read a CSV file, or a folder of them, with a header and every column as text.
 
@@ -40,10 +56,11 @@ def read_csv_smart(spark: SparkSession, path: str, sep: str = ",", position: str
         raise ValueError(f"{path} has no header")
     names = next(csv.reader([first[0]], delimiter=sep))
     schema = T.StructType([T.StructField(name, T.StringType()) for name in names])
-    columns = [F.col(f"fields._{i}").alias(name) for i, name in enumerate(names)]
+    rows = _text_fields(records.where("line_no > 1 and text <> ''"), schema, sep)
+    columns = [F.col(f"_{i}").alias(name) for i, name in enumerate(names)]
     if position:
         columns.append(F.col("position").alias(position))
-    return records.where("line_no > 1 and text <> ''").withColumn("fields", _fields(schema, sep)).select(*columns)
+    return rows.select(*columns)
 
 
 def _field(name: str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from libris.session import materialize
 
-UTF8, LATIN1 = "UTF-8", "ISO-8859-1"
+LATIN1 = "ISO-8859-1"
 
 
 def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -39,7 +39,7 @@ def decoded_lines(lines: DataFrame) -> DataFrame:
     """Replace ``raw`` by ``text``; a file is Latin-1 as a whole if any of its lines is not valid UTF-8."""
     latin = lines.where(~F.is_valid_utf8(F.col("raw").cast("string"))).select("file_path").distinct()
     marked = lines.join(latin.withColumn("latin", F.lit(True)), "file_path", "left")
-    text = F.when(F.col("latin"), F.decode("raw", LATIN1)).otherwise(F.decode("raw", UTF8))
+    text = F.when(F.col("latin"), F.decode("raw", LATIN1)).otherwise(F.col("raw").cast("string"))
     return marked.withColumn("text", text).drop("raw", "latin")
 
 
@@ -70,4 +70,5 @@ def joined_records(lines: DataFrame) -> DataFrame:
         records = records.join(inside, ["file_path", "line_no"], "left_anti").unionByName(joined.select(
             "file_path", F.col("first").alias("line_no"), F.col("parts")[0]["position"].alias("position"),
             F.array_join(F.col("parts")["text"], "\n").alias("text")))
-    return records.withColumn("text", F.regexp_replace("text", "\r$", ""))
+    returns = F.contains(F.col("text"), F.lit("\r"))
+    return records.withColumn("text", F.when(returns, F.regexp_replace("text", "\r$", "")).otherwise(F.col("text")))

@@ -4,8 +4,9 @@ import os
 
 import pytest
 
+from libris.operators.cleaning import clean_ratings
 from libris.sources import legacy
-from libris.sources.csv_files import read_csv, write_csv
+from libris.sources.csv_files import read_csv, read_csv_smart, write_csv
 from libris.sources.dataset import load_dataset
 
 
@@ -74,3 +75,19 @@ def test_comma_separated_dataset(spark, tmp_path):
     os.remove(tmp_path / "Users.csv")
     with pytest.raises(FileNotFoundError, match="users"):
         load_dataset(spark, [str(tmp_path)])
+
+
+def test_lines_with_and_without_quotes_are_split_alike(spark, tmp_path):
+    lines = ["1||a b|", "2|  |x", "3", "4|b|c|d|too many", "|||", "5|.|\\|'"]
+    (tmp_path / "t.csv").write_text("\n".join(["k|l|m|m.n", *lines, '6|""|"a|b"|"c""d"']) + "\r\n")
+    rows = [tuple(r) for r in read_csv_smart(spark, str(tmp_path / "t.csv"), "|", "place").orderBy("place").collect()]
+    assert [r[:4] for r in rows] == [
+        ("1", None, "a b", None), ("2", "  ", "x", None), ("3", None, None, None), ("4", "b", "c", "d"),
+        (None, None, None, None), ("5", ".", "\\", "'"), ("6", "", "a|b", 'c"d')]
+
+
+def test_later_filters_do_not_parse_lines_again(spark, tmp_path):
+    (tmp_path / "Ratings.csv").write_text('user_id,isbn,book_rating,rated_at\n1,"a,b",7,\n2,b,0,\n3,c, 9 ,\n')
+    ratings = clean_ratings(read_csv_smart(spark, str(tmp_path / "Ratings.csv")))
+    assert {(r.user_id, r.isbn, r.rating) for r in ratings.collect()} == {("1", "a,b", 7.0), ("3", "c", 9.0)}
+    assert ratings._jdf.queryExecution().optimizedPlan().toString().count("from_csv") == 1
