@@ -5,6 +5,7 @@ import random
 import pytest
 
 from libris.operators import book_numbers, comparison, evaluation, similarity
+from libris.plans import jobs
 
 BOOKS = "isbn string, book_title string, book_author string, line_no bigint"
 
@@ -91,3 +92,11 @@ def test_item_based_scores_make_no_row_for_each_product(spark, monkeypatch):
     assert len(found) == 2 * 59 and {r.user_id for r in found} == set(range(1, 60))
     assert all(0 < r.score <= 1 for r in found)
     assert not {(r.user_id, r.isbn) for r in found} & {(u, b) for u, b, _ in rows}
+
+
+def test_purchase_priorities_clean_the_ratings_once(spark, root, monkeypatch):
+    cleaned, clean = [], jobs.explicit_ratings
+    monkeypatch.setattr(jobs, "explicit_ratings", lambda *args: cleaned.append(args) or clean(*args))
+    found = jobs.purchase_priorities(spark, f"{root}/sf0.001")
+    assert found.count() == clean(spark, f"{root}/sf0.001").select("isbn").distinct().count()
+    assert len(cleaned) == 1
